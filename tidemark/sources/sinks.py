@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> None:
-    """Write Parquet partitioned by ``by``; an overwrite replaces only the partitions written."""
+def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite", cluster: bool = True) -> None:
+    """Write Parquet partitioned by ``by``; an overwrite replaces only the partitions written.
+
+    With ``cluster`` the rows are first hash-partitioned on ``by`` so each task
+    writes whole folders (one file per partition value instead of one per
+    task and value), and folders are written in parallel.
+    """
+    if cluster:
+        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
     (
         df.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
