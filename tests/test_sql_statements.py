@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_matches_sql
-from tidemark.plans import ticks
+from tidemark.plans import indicators, ticks
 from tidemark.plans.sql import load
 
 JOBS = {
@@ -18,6 +18,13 @@ JOBS = {
     "tick_quality_report": ticks.tick_quality_report,
     "payload_parse": ticks.payload_parse,
     "daily_history_refresh": ticks.daily_history_refresh,
+    "simple_returns": indicators.simple_returns,
+    "log_returns": indicators.log_returns,
+    "rolling_means": indicators.rolling_means,
+    "rolling_volatility": indicators.rolling_volatility,
+    "rsi_wilder": indicators.rsi_wilder,
+    "macd_lines": indicators.macd_lines,
+    "seasonal_decompose": indicators.seasonal_decompose,
 }
 
 
