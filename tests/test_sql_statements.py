@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_matches_sql
-from tidemark.plans import indicators, ticks
+from tidemark.plans import bars, indicators, ticks
 from tidemark.plans.sql import load
 
 JOBS = {
@@ -25,6 +25,22 @@ JOBS = {
     "rsi_wilder": indicators.rsi_wilder,
     "macd_lines": indicators.macd_lines,
     "seasonal_decompose": indicators.seasonal_decompose,
+    "histogram_bins": indicators.histogram_bins,
+    "kernel_density": indicators.kernel_density,
+    "read_latest_file": bars.read_latest_file,
+    "fill_gaps": bars.fill_gaps,
+    "time_split": bars.time_split,
+    "minmax_scale": bars.minmax_scale,
+    "minmax_inverse": bars.minmax_inverse,
+    "make_sequences": bars.make_sequences,
+    "head_tail": bars.head_tail,
+    "bars_profile_report": bars.bars_profile_report,
+    "shape_moments": bars.shape_moments,
+    "box_stats": bars.box_stats,
+    "zscore_outliers": bars.zscore_outliers,
+    "describe_columns": bars.describe_columns,
+    "correlation_matrix": bars.correlation_matrix,
+    "bars_csv_export": bars.bars_csv_export,
 }
 
 

@@ -161,3 +161,40 @@ def add_decomposition(df: DataFrame, keys: list[str], order: str, value: str = "
     idx = idx.withColumn("seasonal", F.col("_idx") - F.avg("_idx").over(Window.partitionBy(*keys)))
     d = d.join(idx.select(*keys, "_phase", "seasonal"), [*keys, "_phase"], "left")
     return d.withColumn("resid", F.col(value) - F.col("trend") - F.col("seasonal")).drop("_t", "_n", "_phase")
+
+
+def add_windows(df: DataFrame, keys: list[str], order: str, values, look_back: int, out: str = "window",
+                drop_last: bool = False) -> DataFrame:
+    """Previous ``look_back`` rows (oldest first) of ``values`` per row; rows with fewer earlier rows are dropped.
+
+    ``values`` is one column (a window of scalars) or a list (a window of rows).
+    With ``drop_last`` the final sample of each series is dropped as well.
+    """
+    w = series_window(keys, order)
+    item = F.col(values) if isinstance(values, str) else F.array(*[F.col(c).cast("double") for c in values])
+    frame = w.rowsBetween(-look_back, -1)
+    d = df.withColumn(out, F.collect_list(item).over(frame)).where(F.size(out) == look_back)
+    if drop_last:
+        d = d.withColumn("_last", F.lead(F.lit(1)).over(w)).where(F.col("_last").isNotNull()).drop("_last")
+    return d
+
+
+def fill_forward_backward(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> DataFrame:
+    """Fill nulls from the last earlier value, then leading nulls from the first later one; drop rows still null."""
+    w = series_window(keys, order)
+    for c in cols:
+        df = df.withColumn(c, F.coalesce(forward_fill(c, w), backward_fill(c, w)))
+    cond = None
+    for c in cols:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def chronological_split(df: DataFrame, keys: list[str], order: str, train: float = 0.8) -> DataFrame:
+    """``row_no`` from 1 and ``split``: the first floor(train*n) rows 'train', the rest 'valid'; a lone row trains."""
+    w = series_window(keys, order)
+    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    d = df.withColumn("row_no", F.row_number().over(w).cast("bigint")).withColumn("_n", n)
+    cut = F.floor(F.col("_n") * train)
+    split = F.when((F.col("_n") == 1) | (F.col("row_no") <= cut), "train").otherwise("valid")
+    return d.withColumn("split", split).drop("_n")

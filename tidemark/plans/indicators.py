@@ -125,3 +125,38 @@ def partial_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 4
 def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Augmented Dickey-Fuller test per coin's daily price (AIC lag choice, MacKinnon p-values)."""
     return D.adf_test(daily_series(spark, data_dir), KEYS, ORDER, "price")
+
+
+def histogram_bins(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """Equal-width histogram of each coin's daily log returns, empty bins kept."""
+    from tidemark.operators.profile import histogram
+
+    lr = log_returns(spark, data_dir).where(F.col("log_ret").isNotNull())
+    return histogram(lr, KEYS, "log_ret", bins).select("coin_id", F.col("bin").cast("int").alias("bin"), "lower",
+                                                        "upper", "count")
+
+
+def kernel_density(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
+    """Gaussian kernel density of each coin's daily log returns on a 100-point grid."""
+    from tidemark.operators.profile import kernel_density as kde
+
+    lr = log_returns(spark, data_dir).where(F.col("log_ret").isNotNull())
+    return kde(lr, KEYS, "log_ret", points)
+
+
+def describe_approx(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
+    """Exact count, mean, min and max with approximate quartiles of usable tick prices per coin.
+
+    Quartiles come from a mergeable quantile sketch (``percentile_approx``)
+    whose rank error is at most ``1/accuracy`` of the count, so very large
+    coins never gather their values in one place.
+    """
+    from tidemark.functions.numbers import usable
+
+    t = load_table(spark, data_dir, "ticks").where(usable("price"))
+    q = F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy)
+    return t.groupBy("coin_id").agg(
+        F.count("price").alias("count"), F.avg("price").alias("mean"), F.min("price").alias("min"), q.alias("_q"),
+        F.max("price").alias("max"),
+    ).select("coin_id", "count", "mean", "min", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"),
+             F.get("_q", 2).alias("q3"), "max")
