@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_matches_sql
-from tidemark.plans import bars, indicators, ticks
+from tidemark.plans import bars, hiring, indicators, model, ticks
 from tidemark.plans.sql import load
 
 JOBS = {
@@ -41,6 +41,14 @@ JOBS = {
     "describe_columns": bars.describe_columns,
     "correlation_matrix": bars.correlation_matrix,
     "bars_csv_export": bars.bars_csv_export,
+    "label_outcome": hiring.label_outcome,
+    "clean_text": hiring.clean_text,
+    "value_counts": hiring.value_counts,
+    "sample_applicants": hiring.sample_applicants,
+    "reconcile_keys": hiring.reconcile_keys,
+    "flatten_applicants": hiring.flatten_applicants,
+    "stratified_split": model.stratified_split,
+    "class_weights": model.class_weights,
 }
 
 
