@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_matches_sql
-from tidemark.plans import bars, hiring, indicators, model, ticks
+from tidemark.plans import bars, forecasting, hiring, indicators, model, ticks
 from tidemark.plans.sql import load
 
 JOBS = {
@@ -49,6 +49,8 @@ JOBS = {
     "flatten_applicants": hiring.flatten_applicants,
     "stratified_split": model.stratified_split,
     "class_weights": model.class_weights,
+    "regression_metrics": forecasting.regression_metrics,
+    "best_by_metric": forecasting.best_by_metric,
 }
 
 

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import ship_package
+
 
 def autocorrelation(df: DataFrame, keys: list[str], order: str, value: str, max_lag: int = 40, z: float = 1.96) -> DataFrame:
     """Sample ACF (biased estimator) for lags 0..min(max_lag, n-1) with Bartlett bands; constant series omitted."""
@@ -72,6 +74,7 @@ def partial_autocorrelation(acf: DataFrame, keys: list[str]) -> DataFrame:
         out["pacf"] = vals
         return out
 
+    ship_package(acf.sparkSession)
     return acf.select(*keys, "lag", "acf").groupBy(*keys).applyInPandas(per_series, schema)
 
 
@@ -175,4 +178,5 @@ def adf_test(df: DataFrame, keys: list[str], order: str, value: str, min_rows: i
                    crit_10=c10, stationary=bool(pv <= alpha))
         return pd.DataFrame([row])
 
+    ship_package(df.sparkSession)
     return df.select(*keys, order, value).groupBy(*keys).applyInPandas(per_series, schema)

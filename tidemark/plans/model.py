@@ -287,13 +287,21 @@ def top_k_pending(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str
 
 
 def persist_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Scores of pending rows from the in-memory model and from the saved-and-reloaded model, side by side."""
-    model, test = train_hire_model(spark, data_dir, out_dir)
-    root = _model_path(spark, data_dir, out_dir)
-    vocab = spark.read.parquet(os.path.join(root, "vocabulary"))
-    meta = json.loads(spark.read.json(os.path.join(root, "meta")).first()["meta"])
+    """Pending-row scores from the model in memory and from a copy saved and loaded again, side by side.
+
+    The model and its feature state are saved (with the run metrics written at
+    training time), loaded back and used to score the same rows; the law is
+    that both probabilities agree for every row.
+    """
+    model, vocab, meta = load_hire_model(spark, data_dir, out_dir)
+    copy = output_dir(spark, data_dir, "model/persist_check", out_dir)
+    model.write().overwrite().save(os.path.join(copy, "model"))
+    write_table(vocab, os.path.join(copy, "vocabulary"))
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(os.path.join(copy, "meta"))
     live = score_pending(spark, data_dir, model, vocab, meta, out_dir)
-    reloaded = score_pending(spark, data_dir, GBTClassificationModel.load(os.path.join(root, "model")), vocab, meta, out_dir)
+    meta2 = json.loads(spark.read.json(os.path.join(copy, "meta")).first()["meta"])
+    reloaded = score_pending(spark, data_dir, GBTClassificationModel.load(os.path.join(copy, "model")),
+                             spark.read.parquet(os.path.join(copy, "vocabulary")), meta2, out_dir)
     return live.select(*KEYS, "probability").join(
         reloaded.select(*KEYS, F.col("probability").alias("probability_reloaded")), KEYS)
 
@@ -315,7 +323,7 @@ def select_rounds(spark: SparkSession, data_dir: str, out_dir: str | None = None
                                  "round int, mean_valid_loss double, chosen boolean")
 
 
-def grid_search(spark: SparkSession, data_dir: str, trials: int | None = 8, out_dir: str | None = None) -> DataFrame:
+def grid_search(spark: SparkSession, data_dir: str, trials: int | None = 6, out_dir: str | None = None) -> DataFrame:
     """Cross-validated AUC (3 folds) of classifier settings from the 7-parameter grid; best setting flagged."""
     feats, _, _ = feature_table(spark, data_dir, out_dir)
     train = feats.where(F.col("split") == "train").select(*KEYS, "contratado", "features").cache()

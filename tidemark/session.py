@@ -49,3 +49,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
             "no output folder: pass one explicitly or set spark.checkpoint.dir to a shared folder"
         )
     return os.path.join(root.rstrip("/"), WORK_SUBDIR, name)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for grouped Arrow functions).
+
+    Executors that already have the package installed need nothing; otherwise
+    the package is zipped once per application and added with ``addPyFile``.
+    """
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    base = tempfile.mkdtemp(prefix="tidemark-pkg-")
+    archive = shutil.make_archive(os.path.join(base, "tidemark"), "zip", os.path.dirname(pkg), os.path.basename(pkg))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
