@@ -22,7 +22,7 @@ def test_ema_matches_recursion_over_long_series(spark):
     w = S.series_window(["k"], "d")
     out = df.withColumn("t", F.row_number().over(w))
     for alpha in (1 / 14, 2 / 13, 0.2, 0.9):
-        got = [r["e"] for r in out.withColumn("e", S.ema("x", "t", alpha, w)).orderBy("d").collect()]
+        got = [r["e"] for r in S.add_ema(out, ["k"], "t", "x", alpha, "e").orderBy("d").collect()]
         e = x[0]
         for i, v in enumerate(x):
             e = v if i == 0 else alpha * v + (1 - alpha) * e

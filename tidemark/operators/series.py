@@ -75,36 +75,40 @@ def rolling_std(x, w: WindowSpec, n: int) -> Column:
     return F.when(F.count(x).over(frame) == n, F.stddev_samp(x).over(frame))
 
 
-def ema(x, t, alpha: float, w: WindowSpec, start: int = 1, horizon: float = 40.0) -> Column:
-    """Exponential mean ``e[t] = alpha*x[t] + (1-alpha)*e[t-1]`` with ``e[start] = x[start]``.
-
-    ``t`` numbers the rows from 1; rows before ``start`` give null and ``x`` must
-    be non-null from ``start`` on.  Closed form: ``e[t] = alpha * sum r^(t-j) x'[j]``
-    with ``r = 1 - alpha`` and ``x'[start] = x[start]/alpha``.  Rows are cut into
-    blocks of ``P`` rows with ``r^P = e^-horizon``; each term is scaled relative
-    to its block start and summed in three residue classes over a sliding frame
-    of ``2P`` rows, so nothing overflows and terms older than the frame weigh
-    less than ``e^-horizon`` (below double precision).  One window pass, no UDF.
+def add_ema(df: DataFrame, keys: list[str], t: str, x: str, alpha: float, out: str, start: int = 1,
+            horizon: float = 40.0) -> DataFrame:
+    """Add ``out``: the exponential mean ``e[t] = alpha*x[t] + (1-alpha)*e[t-1]`` with ``e[start] = x[start]``.
+
+    ``t`` numbers the rows of each series from 1; rows before ``start`` get
+    null and ``x`` must be non-null from ``start`` on.  Closed form:
+    ``e[t] = alpha * sum_j r^(t-j) x'[j]`` with ``r = 1 - alpha`` and
+    ``x'[start] = x[start]/alpha``.  Rows are cut into blocks of ``P`` rows
+    with ``r^P = e^-horizon``; each term is scaled relative to its block start,
+    so a running sum inside the block never overflows, and the two previous
+    block totals carry the history (older terms weigh below ``e^-horizon``,
+    under double precision).  Every window is a running (unbounded-preceding)
+    frame, so the cost is linear in the series length.
     """
-    x, t = _c(x), _c(t)
-    u = t - start
+    u = F.col(t) - start
     if alpha >= 1.0:
-        return F.when(u >= 0, x)
+        return df.withColumn(out, F.when(u >= 0, F.col(x)))
     lnr = math.log1p(-alpha)
     p = max(1, int(math.ceil(horizon / -lnr)))
     q = F.floor(u / p)
     m = u - q * p
-    res = F.pmod(q, F.lit(3))
-    scaled = F.when(u >= 0, F.when(u == 0, x / alpha).otherwise(x) * F.exp(-m * lnr))
-    frame = w.rowsBetween(-(2 * p - 1), 0)
-    sums = [F.coalesce(F.sum(F.when(res == k, scaled)).over(frame), F.lit(0.0)) for k in range(3)]
-
-    def pick(shift: int) -> Column:
-        r = F.pmod(res + shift, F.lit(3))
-        return F.when(r == 0, sums[0]).when(r == 1, sums[1]).otherwise(sums[2])
-
-    total = pick(0) + math.exp(p * lnr) * pick(2) + math.exp(2 * p * lnr) * pick(1)
-    return F.when(u >= 0, alpha * F.exp(m * lnr) * total)
+    scaled = F.when(u >= 0, F.when(u == 0, F.col(x) / alpha).otherwise(F.col(x)) * F.exp(-m * lnr))
+    d = df.withColumn("_q", q).withColumn("_m", m).withColumn("_xs", scaled)
+    in_block = Window.partitionBy(*keys, "_q").orderBy(t).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_c", F.sum("_xs").over(in_block))
+    before = Window.partitionBy(*keys).orderBy(t).rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("_m") == p - 1
+    d = d.withColumn("_t1", F.last(F.when(end, F.col("_c")), ignorenulls=True).over(before))
+    d = d.withColumn("_t2", F.last(F.when(end, F.coalesce(F.col("_t1"), F.lit(0.0))), ignorenulls=True).over(before))
+    prev1 = F.when(F.col("_q") >= 1, F.coalesce(F.col("_t1"), F.lit(0.0))).otherwise(F.lit(0.0))
+    prev2 = F.when(F.col("_q") >= 1, F.coalesce(F.col("_t2"), F.lit(0.0))).otherwise(F.lit(0.0))
+    total = F.col("_c") + math.exp(p * lnr) * prev1 + math.exp(2 * p * lnr) * prev2
+    e = F.when(u >= 0, alpha * F.exp(F.col("_m") * lnr) * total)
+    return d.withColumn(out, e).drop("_q", "_m", "_xs", "_c", "_t1", "_t2")
 
 
 def add_rsi(df: DataFrame, keys: list[str], order: str, price: str = "price", n: int = 14, out: str = "rsi_14") -> DataFrame:
@@ -115,9 +119,8 @@ def add_rsi(df: DataFrame, keys: list[str], order: str, price: str = "price", n:
     d = d.withColumn("_gain", F.coalesce(F.greatest(diff, F.lit(0.0)), F.lit(0.0))).withColumn(
         "_loss", F.coalesce(F.greatest(-diff, F.lit(0.0)), F.lit(0.0))
     )
-    g = ema("_gain", "_t", 1.0 / n, w)
-    lo = ema("_loss", "_t", 1.0 / n, w)
-    d = d.withColumn("_ag", g).withColumn("_al", lo)
+    d = add_ema(d, keys, "_t", "_gain", 1.0 / n, "_ag")
+    d = add_ema(d, keys, "_t", "_loss", 1.0 / n, "_al")
     rsi = (
         F.when(F.col("_t") < n, F.lit(None).cast("double"))
         .when(F.col("_al") == 0, F.when(F.col("_ag") == 0, F.lit(50.0)).otherwise(F.lit(100.0)))
@@ -130,11 +133,12 @@ def add_macd(df: DataFrame, keys: list[str], order: str, price: str = "price", f
     """MACD line from row ``slow``, its signal (seeded at row ``slow``) from row ``slow + signal - 1``, and histogram."""
     w = series_window(keys, order)
     d = df.withColumn("_t", F.row_number().over(w))
-    line = ema(price, "_t", 2.0 / (fast + 1), w) - ema(price, "_t", 2.0 / (slow + 1), w)
-    d = d.withColumn("macd", F.when(F.col("_t") >= slow, line))
-    sig = ema("macd", "_t", 2.0 / (signal + 1), w, start=slow)
-    d = d.withColumn("macd_signal", F.when(F.col("_t") >= slow + signal - 1, sig))
-    return d.withColumn("macd_hist", F.col("macd") - F.col("macd_signal")).drop("_t")
+    d = add_ema(d, keys, "_t", price, 2.0 / (fast + 1), "_ef")
+    d = add_ema(d, keys, "_t", price, 2.0 / (slow + 1), "_es")
+    d = d.withColumn("macd", F.when(F.col("_t") >= slow, F.col("_ef") - F.col("_es")))
+    d = add_ema(d, keys, "_t", "macd", 2.0 / (signal + 1), "_sig", start=slow)
+    d = d.withColumn("macd_signal", F.when(F.col("_t") >= slow + signal - 1, F.col("_sig")))
+    return d.withColumn("macd_hist", F.col("macd") - F.col("macd_signal")).drop("_t", "_ef", "_es", "_sig")
 
 
 def crossing(diff: Column, w: WindowSpec) -> Column:
