@@ -10,7 +10,7 @@ from tidemark.operators import series as S
 from tidemark.operators.scaling import apply_minmax, fit_minmax, invert_minmax
 from tidemark.plans.common import output_dir
 from tidemark.sources.bars import BAR_COLUMNS, FEATURES, latest_download, merge_downloads
-from tidemark.sources.sinks import write_csv, write_partitioned, write_table
+from tidemark.sources.sinks import overwrite_table, write_csv, write_table
 from tidemark.sources.tables import load_table
 
 KEYS = ["ticker"]
@@ -92,8 +92,7 @@ def bars_sequence_prep(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Sequence-model input: 60-row scaled windows per split; scaler state and sequences are written."""
     seq, state = sequence_table(spark, data_dir)
     write_table(state, output_dir(spark, data_dir, "sequence_scaler_state", out_dir))
-    write_partitioned(seq, output_dir(spark, data_dir, "sequences", out_dir), ["split"])
-    return seq
+    return overwrite_table(seq, output_dir(spark, data_dir, "sequences", out_dir), ["split"])
 
 
 def linear_window_model(look_back: int = 60, n_features: int = 5, feature: int = 3):

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidemark.functions.numbers import date_stamp, days_since, tier
 from tidemark.plans.common import output_dir
 from tidemark.sources.reports import REPORT_COLUMNS, parse_reports
-from tidemark.sources.sinks import register_table, write_partitioned
+from tidemark.sources.sinks import read_written, register_table, write_partitioned
 from tidemark.sources.tables import load_table
 
 RAW_VIEW = "index_report_rows"
@@ -75,7 +75,8 @@ def holdings_summary(spark: SparkSession, data_dir: str, as_of: str = "2025-01-0
     path = output_dir(spark, data_dir, "refined/holdings_summary", out_dir)
     write_partitioned(summary, path, ["Data_Processamento"])
     register_table(spark, path, SUMMARY_VIEW)
-    return summary
+    run = date_stamp(F.to_date(F.lit(as_of)))
+    return read_written(summary, path).where(F.col("Data_Processamento") == run)
 
 
 def latest_partition_value(spark: SparkSession, path: str, column: str = "date", fmt: str = "yyyyMMdd"):

@@ -15,7 +15,7 @@ from tidemark.operators import diagnostics as D
 from tidemark.operators import series as S
 from tidemark.operators.ticks import daily_mean
 from tidemark.plans.common import output_dir
-from tidemark.sources.sinks import write_partitioned
+from tidemark.sources.sinks import overwrite_table
 from tidemark.sources.tables import load_table
 
 KEYS = ["coin_id"]
@@ -25,7 +25,19 @@ ORDER = "day"
 def daily_series(spark: SparkSession, data_dir: str, drop_null: bool = True) -> DataFrame:
     """Series D: (coin_id, day, price), null-price days dropped unless ``drop_null`` is False."""
     d = daily_mean(load_table(spark, data_dir, "ticks")).select("coin_id", "day", "price")
-    return d.where(F.col("price").isNotNull()) if drop_null else d
+    d = d.where(F.col("price").isNotNull()) if drop_null else d
+    return by_series(d)
+
+
+def by_series(d: DataFrame) -> DataFrame:
+    """Hash-partition a daily series on the coin, into the session's shuffle partition count.
+
+    The daily rows are few per byte but feed many window passes, so they are
+    spread over every task explicitly instead of being coalesced by size;
+    all later per-coin windows reuse this partitioning without a shuffle.
+    """
+    n = int(d.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return d.repartition(n, *KEYS)
 
 
 def simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +100,7 @@ def indicators(series: DataFrame) -> DataFrame:
 def price_indicator_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily indicator table per coin for the price app; overwrites the stored table partitioned by coin."""
     table = indicators(daily_series(spark, data_dir))
-    path = output_dir(spark, data_dir, "price_indicators", out_dir)
-    write_partitioned(table, path, ["coin_id"])
-    return table
+    return overwrite_table(table, output_dir(spark, data_dir, "price_indicators", out_dir), ["coin_id"])
 
 
 def indicator_signals(spark: SparkSession, data_dir: str) -> DataFrame:

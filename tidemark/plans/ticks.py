@@ -11,7 +11,7 @@ from tidemark.functions.numbers import millis_to_timestamp
 from tidemark.operators import ticks as T
 from tidemark.plans.common import output_dir
 from tidemark.sources.payloads import TICK_ROW_COLUMNS, parse_payloads
-from tidemark.sources.sinks import write_table
+from tidemark.sources.sinks import overwrite_table, write_table
 from tidemark.sources.tables import load_table
 
 
@@ -22,8 +22,7 @@ def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_backfill_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge overlapping landed tick batches into one tick per distinct value set; overwrite the merged table."""
     merged = T.merge_ticks(_ticks(spark, data_dir))
-    write_table(merged, output_dir(spark, data_dir, "ticks_merged", out_dir))
-    return merged
+    return overwrite_table(merged, output_dir(spark, data_dir, "ticks_merged", out_dir))
 
 
 def daily_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
