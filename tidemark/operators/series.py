@@ -75,6 +75,17 @@ def rolling_std(x, w: WindowSpec, n: int) -> Column:
     return F.when(F.count(x).over(frame) == n, F.stddev_samp(x).over(frame))
 
 
+def spread_series(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition bounded per-key series on ``keys`` into the session's shuffle partition count.
+
+    Daily series are few rows per byte but feed many window passes, so they
+    are spread over every task explicitly rather than coalesced by size; the
+    later per-key windows reuse this partitioning without another shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def add_ema(df: DataFrame, keys: list[str], t: str, x: str, alpha: float, out: str, start: int = 1,
             horizon: float = 40.0) -> DataFrame:
     """Add ``out``: the exponential mean ``e[t] = alpha*x[t] + (1-alpha)*e[t-1]`` with ``e[start] = x[start]``.

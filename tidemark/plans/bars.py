@@ -29,7 +29,7 @@ def read_latest_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series B before filling: daily rows of each ticker's newest download."""
     bars = _bars(spark, data_dir).where(F.col("interval") == "1d")
-    return latest_download(bars).select("ticker", "bar_time", *FEATURES)
+    return S.spread_series(latest_download(bars).select("ticker", "bar_time", *FEATURES), KEYS)
 
 
 def filled_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -222,8 +222,9 @@ def window_search(spark: SparkSession, data_dir: str, trials: int = 10, seed: in
         reg = float(10 ** rng.uniform(-6, -1))
         mix = float(rng.choice([0.0, 0.5, 1.0]))
         iters = int(rng.choice([50, 100, 200]))
+        # One pass builds the normal equations (300 x 300); the elastic-net solve then runs on them.
         model = LinearRegression(featuresCol="x", labelCol="target", regParam=reg, elasticNetParam=mix,
-                                 maxIter=iters).fit(train)
+                                 maxIter=iters, solver="normal").fit(train)
         mse = model.evaluate(valid).meanSquaredError if valid.limit(1).count() else None
         rows.append((i + 1, reg, mix, iters, float(mse) if mse is not None else None))
     seq.unpersist()

@@ -26,18 +26,7 @@ def daily_series(spark: SparkSession, data_dir: str, drop_null: bool = True) ->
     """Series D: (coin_id, day, price), null-price days dropped unless ``drop_null`` is False."""
     d = daily_mean(load_table(spark, data_dir, "ticks")).select("coin_id", "day", "price")
     d = d.where(F.col("price").isNotNull()) if drop_null else d
-    return by_series(d)
-
-
-def by_series(d: DataFrame) -> DataFrame:
-    """Hash-partition a daily series on the coin, into the session's shuffle partition count.
-
-    The daily rows are few per byte but feed many window passes, so they are
-    spread over every task explicitly instead of being coalesced by size;
-    all later per-coin windows reuse this partitioning without a shuffle.
-    """
-    n = int(d.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return d.repartition(n, *KEYS)
+    return S.spread_series(d, KEYS)
 
 
 def simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:
