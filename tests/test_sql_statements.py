@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_matches_sql
-from tidemark.plans import bars, forecasting, hiring, indicators, model, ticks
+from tidemark.plans import bars, forecasting, hiring, indicators, model, streams, ticks
 from tidemark.plans.sql import load
 
 JOBS = {
@@ -53,6 +53,9 @@ JOBS = {
     "canonical_contract_type": hiring.canonical_contract_type,
     "regression_metrics": forecasting.regression_metrics,
     "best_by_metric": forecasting.best_by_metric,
+    "holdings_stream_refresh": streams.holdings_stream_refresh,
+    "payload_stream_ingest": streams.payload_stream_ingest,
+    "tick_stream_daily_mean": streams.tick_stream_daily_mean,
 }
 
 
