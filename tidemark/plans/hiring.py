@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from tidemark.functions import text as TX
 from tidemark.operators import text_features as TF
 from tidemark.plans.common import output_dir
+from tidemark.session import materialize
 from tidemark.sources.sinks import write_table
 from tidemark.sources.tables import load_table
 
@@ -158,11 +159,11 @@ def applications_consolidate(spark: SparkSession, data_dir: str, out_dir: str |
 KEEP_RAW = {"id_vaga", "id_candidato", "pos", "contratado"}
 
 
-def clean_columns(df: DataFrame) -> DataFrame:
-    """Clean every text column once (ids and numbers kept); non-text columns such as structs become 'vazio'."""
+def clean_columns(df: DataFrame, keep=()) -> DataFrame:
+    """Clean every text column once (ids, numbers and ``keep`` kept); non-text columns such as structs become 'vazio'."""
     cols = []
     for f in df.schema.fields:
-        if f.name in KEEP_RAW or f.dataType.simpleString() in ("int", "bigint", "double"):
+        if f.name in KEEP_RAW or f.name in keep or f.dataType.simpleString() in ("int", "bigint", "double"):
             cols.append(F.col(f.name))
         else:
             cols.append(TX.clean_any(df.schema, f.name).alias(f.name))
@@ -184,13 +185,14 @@ def _missing_job_keywords(spark: SparkSession) -> list[str]:
 
 def match_features(apps: DataFrame, job: DataFrame, max_features: int = 500):
     """(features, vocabulary): cleaned applications with flags, keywords, hits, cosine and contract type."""
-    clean = clean_columns(apps.drop("tipo_contratacao")).join(
-        apps.select(*APP_KEYS, TX.canonical_contract_type("tipo_contratacao").alias("tipo_contratacao")), APP_KEYS
-    )
+    contract = TX.canonical_contract_type("tipo_contratacao").alias("tipo_contratacao")
+    clean = clean_columns(apps.select(*[c for c in apps.columns if c != "tipo_contratacao"], contract),
+                          keep={"tipo_contratacao"})
     kw = job_keywords_table(job).select(F.col("job_id").alias("id_vaga"), F.col("keywords").alias("keywords_vaga"))
     d = clean.join(kw, "id_vaga", "left").withColumn(
         "keywords_vaga", F.coalesce("keywords_vaga", F.array(*[F.lit(k) for k in _missing_job_keywords(None)]))
     )
+    d = materialize(d)
     cos, vocab = TF.pair_cosine(d.select(*APP_KEYS, "cv", "principais_atividades_vaga"), APP_KEYS, "cv",
                                 "principais_atividades_vaga", max_features)
     d = d.join(cos.withColumnRenamed("cosine", "match_cv_atividade"), APP_KEYS, "left")

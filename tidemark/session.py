@@ -36,6 +36,24 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return root or None
 
 
+def materialize(df):
+    """Cut ``df``'s lineage with a reliable checkpoint when the cluster names a shared checkpoint folder.
+
+    Used where one expensive intermediate feeds several later branches: it is
+    computed once and written to the shared folder, so a lost executor
+    re-reads it instead of recomputing the joins behind it.  Without a
+    checkpoint folder the frame is returned unchanged.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            return df
+        sc.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """Folder for a job's written tables, under the cluster's checkpoint folder.
 
