@@ -158,7 +158,11 @@ def canonical_contract_type(c, missing: str = MISSING) -> Column:
 
 
 def keyword_hits(text, keywords) -> Column:
-    """How many keywords occur as substrings of the text (each at most once); 0 for null text."""
+    """How many keywords occur as substrings of the text (each at most once); 0 for null text.
+
+    ``text`` is tested once per keyword, so pass a stored column (or one
+    computed below a join or exchange), not an expensive expression.
+    """
     t = _col(text)
     kw = F.coalesce(_col(keywords), F.array().cast("array<string>"))
     return F.coalesce(F.size(F.filter(F.array_distinct(kw), lambda k: F.instr(t, k) > 0)), F.lit(0)).cast("int")

@@ -241,10 +241,12 @@ def job_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the job's keywords occur in the applicant's cleaned CV, per application."""
-    apps = consolidated(spark, data_dir).select(*APP_KEYS, "cv")
+    # The CV is cleaned below the join: above it the optimizer would inline the cleaning into the
+    # per-keyword test and clean each CV once per keyword.
+    apps = consolidated(spark, data_dir).select(*APP_KEYS, TX.clean_text("cv").alias("cv"))
     kw = job_keywords_table(jobs(spark, data_dir)).select(F.col("job_id").alias("id_vaga"), "keywords")
     d = apps.join(kw, "id_vaga", "left")
-    return d.select(*APP_KEYS, TX.keyword_hits(TX.clean_text("cv"), "keywords").alias("qtd_keywords_cv"))
+    return d.select(*APP_KEYS, TX.keyword_hits("cv", "keywords").alias("qtd_keywords_cv"))
 
 
 def labelled(apps: DataFrame) -> DataFrame:
