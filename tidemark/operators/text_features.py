@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize
+
 TOKEN_PATTERN = r"(?U)\b\w\w+\b"
 
 
@@ -54,9 +56,8 @@ def tfidf_weights(tf: DataFrame, vocab: DataFrame, doc_keys: list[str]) -> DataF
     """(doc_keys..., term, weight): tf * idf over vocabulary terms, scaled to unit length per document."""
     j = tf.join(F.broadcast(vocab.select("term", "idf")), "term")
     j = j.withColumn("w", F.col("tf") * F.col("idf"))
-    norms = j.groupBy(*doc_keys).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_norm"))
-    out = j.join(norms, doc_keys)
-    return out.select(*doc_keys, "term", (F.col("w") / F.col("_norm")).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(*doc_keys)))
+    return j.select(*doc_keys, "term", (F.col("w") / norm).alias("weight"))
 
 
 def pair_cosine(rows: DataFrame, keys: list[str], left: str, right: str, max_features: int = 500):
@@ -69,7 +70,7 @@ def pair_cosine(rows: DataFrame, keys: list[str], left: str, right: str, max_fea
         rows.select(*keys, F.lit("r").alias("_side"), F.col(right).alias("_text"))
     )
     doc_keys = [*keys, "_side"]
-    tf = term_counts(docs, doc_keys, "_text")
+    tf = materialize(term_counts(docs, doc_keys, "_text"))
     n_docs = rows.count() * 2
     vocab = fit_vocabulary(tf, n_docs, max_features)
     w = tfidf_weights(tf, vocab, doc_keys)

@@ -20,7 +20,7 @@ from tidemark.operators.metrics import best_by, regression_metrics as reg_metric
 from tidemark.operators.scaling import invert_minmax
 from tidemark.plans.bars import sequence_table
 from tidemark.plans.indicators import daily_series
-from tidemark.session import ship_package
+from tidemark.session import materialize, ship_package
 
 KEYS = ["coin_id"]
 
@@ -196,7 +196,7 @@ def best_by_metric(spark: SparkSession, data_dir: str, max_k: int = 7, min_rows:
 
 def _window_data(spark, data_dir):
     seq, state = sequence_table(spark, data_dir)
-    seq = seq.withColumn("x", array_to_vector(F.flatten("features")))
+    seq = materialize(seq.withColumn("x", array_to_vector(F.flatten("features"))))
     return seq, state
 
 
@@ -214,7 +214,6 @@ def window_forecast(spark: SparkSession, data_dir: str, reg_param: float = 1e-4)
 def window_search(spark: SparkSession, data_dir: str, trials: int = 10, seed: int = 42) -> DataFrame:
     """Seeded random search over regressor settings by validation MSE; one row per trial."""
     seq, _ = _window_data(spark, data_dir)
-    seq = seq.cache()
     train, valid = seq.where(F.col("split") == "train"), seq.where(F.col("split") == "valid")
     rng = np.random.default_rng(seed)
     rows = []
@@ -227,7 +226,6 @@ def window_search(spark: SparkSession, data_dir: str, trials: int = 10, seed: in
                                  maxIter=iters, solver="normal").fit(train)
         mse = model.evaluate(valid).meanSquaredError if valid.limit(1).count() else None
         rows.append((i + 1, reg, mix, iters, float(mse) if mse is not None else None))
-    seq.unpersist()
     best = min((r for r in rows if r[4] is not None), key=lambda r: r[4], default=None)
     return spark.createDataFrame([r + (best is not None and r[0] == best[0],) for r in rows],
                                  "trial int, reg_param double, elastic_net double, max_iter int, valid_mse double, "

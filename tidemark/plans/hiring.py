@@ -324,9 +324,9 @@ def pair_cosine(spark: SparkSession, data_dir: str, max_features: int = 500, out
 
     The fitted vocabulary (term, df, idf, index) is written for reuse when scoring.
     """
-    apps = consolidated(spark, data_dir).select(
+    apps = materialize(consolidated(spark, data_dir).select(
         *APP_KEYS, TX.clean_text("cv").alias("cv"), TX.clean_text("principais_atividades_vaga").alias("act")
-    )
+    ))
     scores, vocab = TF.pair_cosine(apps, APP_KEYS, "cv", "act", max_features)
     write_table(vocab, output_dir(spark, data_dir, "cosine_vocabulary", out_dir))
     return scores.withColumnRenamed("cosine", "match_cv_atividade")
