@@ -314,7 +314,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = explode_applications(prospects(spark, data_dir)).where(F.col("situacao_candidado").isNotNull())
     counts = apps.groupBy("situacao_candidado").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n").alias("_t"))
-    return counts.crossJoin(total).select("situacao_candidado", "n", (F.col("n") / F.col("_t")).alias("share")).orderBy(
+    return counts.join(F.broadcast(total), F.lit(True)).select("situacao_candidado", "n", (F.col("n") / F.col("_t")).alias("share")).orderBy(
         F.col("n").desc(), "situacao_candidado"
     )
 
