@@ -4,10 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.llm.decontamination import benchmark_matches
+from tidemark.llm.line_windows import without_repeated_passages
 from tidemark.llm.near_duplicates import near_duplicates
-from tidemark.sources.tables import read_table
+from tidemark.llm.storage import new_folder
+from tidemark.llm.token_store import token_checksums, write_token_store
+from tidemark.sources.tables import load_table
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles, and the one kept of each."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
+    return near_duplicates(load_table(spark, data_dir, "documents"), percent=85)
+
+
+def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from a new token store."""
+    path = new_folder(spark, "tokens")
+    write_token_store(load_table(spark, data_dir, "documents"), path)
+    return token_checksums(spark, path)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of the item found."""
+    return benchmark_matches(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+
+
+def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document texts without the passages of three or more lines that an earlier document has."""
+    return without_repeated_passages(load_table(spark, data_dir, "documents"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import work_dir
@@ -12,13 +12,18 @@ from tidemark.session import work_dir
 BROADCAST_ROWS = 1_000_000
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of a folder below the shared checkpoint folder that no other call gets."""
+    return work_dir(spark, f"llm/{label}-{uuid.uuid4().hex}")
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once as Parquet below the shared checkpoint folder and read again.
 
     Every call takes a folder of its own.  A lost executor rereads the table
     instead of computing what led to it.
     """
-    path = work_dir(df.sparkSession, f"llm/{label}-{uuid.uuid4().hex}")
+    path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
