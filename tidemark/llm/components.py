@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import materialize
+from tidemark.llm.storage import stored
+
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     joined back to the links, so a hub with very many links is pre-aggregated,
     and links never leave the cluster.
     """
-    edges = materialize(
+    edges = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
     )
     before = None
@@ -26,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before:
             return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
         before = state
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = stored(_small_star(_large_star(edges)))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import connected_components
 from tidemark.llm.shingles import constants, mix, shingle_sets
 from tidemark.llm.storage import sized, stored
-from tidemark.session import materialize, ship_package
+from tidemark.session import ship_package
 
 BAND_ROWS = 3
 MISS = 1e-5
@@ -64,12 +64,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     )
     clusters = stored(connected_components(_candidate_links(firsts, percent / 100)), "clusters")
     members = clusters.union(clusters.select("component", "component")).distinct().toDF("id", "grp")
-    links = _confirmed_links(texts, materialize(members), percent, width)
+    links = _confirmed_links(texts, stored(members), percent, width)
     roots = connected_components(links).toDF("first", "root")
     return (
         signed.select("id", "n_shingles", "set_a", "set_b")
         .join(classes, ["set_a", "set_b"], "left")
-        .join(sized(materialize(roots)), "first", "left")
+        .join(sized(stored(roots)), "first", "left")
         .select(
             F.col("id").alias(id_col),
             "n_shingles",
@@ -130,9 +130,9 @@ def _candidate_links(firsts: DataFrame, threshold: float) -> DataFrame:
         "tables",
     )
     # Many tables hold the very same documents: one of them is enough.
-    full = tables.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id") % (1 << 40)).alias("who")).where("n > 1")
+    full = tables.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who")).where("n > 1")
     chosen = full.groupBy("n", "who").agg(F.min("key").alias("key")).select("key")
-    buckets = materialize(tables.join(chosen, "key", "left_semi").select("id", F.col("key").alias("grp")))
+    buckets = stored(tables.join(chosen, "key", "left_semi").select("id", F.col("key").alias("grp")))
     with_sketch = buckets.join(firsts.select("id", "sketch"), "id")
     n_hashes = 2 * bands_for(threshold) * BAND_ROWS
     least = math.floor(n_hashes * threshold - 5 * math.sqrt(n_hashes * threshold * (1 - threshold)))

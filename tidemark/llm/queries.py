@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.llm.chats import chat_texts
 from tidemark.llm.decontamination import benchmark_matches
+from tidemark.llm.language_id import fit_languages, is_held_out, predicted_languages
+from tidemark.llm.licences import licence_matches
+from tidemark.llm.line_quality import clean_lines
 from tidemark.llm.line_windows import without_repeated_passages
+from tidemark.llm.main_text import main_texts
+from tidemark.llm.mixing import mixed
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.storage import new_folder
 from tidemark.llm.token_store import token_checksums, write_token_store
@@ -32,3 +38,36 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document texts without the passages of three or more lines that an earlier document has."""
     return without_repeated_passages(load_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_texts(load_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = load_table(spark, data_dir, "documents")
+    found = predicted_languages(docs, fit_languages(docs.where(~is_held_out())))
+    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged conversations as training texts, without those that a longer one begins with."""
+    return chat_texts(load_table(spark, data_dir, "conversations"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents sampled so that rare sources, languages and topics weigh more."""
+    return mixed(load_table(spark, data_dir, "documents"))
+
+
+def licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are, or have lines that are, a known licence or licence notice."""
+    return licence_matches(load_table(spark, data_dir, "documents"))
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document, and whether it stays after cleaning by line."""
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost"]
+    return clean_lines(load_table(spark, data_dir, "documents")).select(*columns)

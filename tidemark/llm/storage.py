@@ -17,7 +17,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return work_dir(spark, f"llm/{label}-{uuid.uuid4().hex}")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str = "step") -> DataFrame:
     """``df`` written once as Parquet below the shared checkpoint folder and read again.
 
     Every call takes a folder of its own.  A lost executor rereads the table

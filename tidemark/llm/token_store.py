@@ -27,10 +27,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import sized
+from tidemark.llm.storage import sized, stored
 from tidemark.llm.tokenize import TextEncoder
 from tidemark.llm.wavelet import WaveletMatrix
-from tidemark.session import materialize, ship_package
+from tidemark.session import ship_package
 
 SHARD_TOKENS = 1 << 20
 SHARD = (
@@ -94,13 +94,13 @@ def _matrix(row: dict) -> WaveletMatrix:
 
 def _shard_starts(store: DataFrame) -> DataFrame:
     """Ids before each shard: a running sum within each part, over one total per part."""
-    sizes = materialize(store.select("part", "seq", "n_tokens"))
+    sizes = stored(store.select("part", "seq", "n_tokens"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = sizes.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     parts = parts.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("ahead"))
     within = Window.partitionBy("part").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     inner = sizes.select("part", "seq", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("inner"))
-    return materialize(inner.join(parts, "part").select("part", "seq", (F.col("ahead") + F.col("inner")).alias("shard_start")))
+    return stored(inner.join(parts, "part").select("part", "seq", (F.col("ahead") + F.col("inner")).alias("shard_start")))
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
