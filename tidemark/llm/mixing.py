@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import sized, stored
+from tidemark.llm.storage import gathered, sized, stored
 
 
 NONE = "(none)"
@@ -39,8 +39,8 @@ def raked_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: fl
     weight 0.  Each round scales to one dimension after another; fitting stops once a
     round changes no value's sum by more than ``tolerance`` of its target.
     """
-    targets = {d: stored(t) for d, t in targets.items()}
-    cells = stored(cells.withColumn("weight", F.col("tokens").cast("double")))
+    targets = {d: gathered(stored(t)) for d, t in targets.items()}
+    cells = gathered(stored(cells.withColumn("weight", F.col("tokens").cast("double"))))
     for _ in range(max_rounds):
         off = F.lit(0.0)
         for dimension, target in targets.items():
@@ -49,7 +49,7 @@ def raked_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: fl
             cells = cells.join(scale, dimension, "left").withColumn("weight", F.col("weight") * F.coalesce("scale", F.lit(0.0)))
             cells = cells.withColumnRenamed("scale", f"scale_{dimension}")
             off = F.greatest(off, F.abs(F.coalesce(f"scale_{dimension}", F.lit(1.0)) - 1))
-        cells = stored(cells.withColumn("off", off).drop(*(f"scale_{d}" for d in targets)))
+        cells = gathered(stored(cells.withColumn("off", off).drop(*(f"scale_{d}" for d in targets))))
         worst = cells.agg(F.max("off")).first()[0]
         cells = cells.drop("off")
         if worst is None or worst <= tolerance:
@@ -73,7 +73,8 @@ def mixed(
     """
     key = {"source": F.coalesce("source", F.lit(NONE)), "lang": F.coalesce("lang", F.lit(NONE)), "topic": F.coalesce(topic_of(F.col(text_col)), F.lit("general"))}
     tokens = F.greatest(F.ceil(F.coalesce(F.octet_length(text_col), F.lit(0)) / 4), F.lit(1))
-    cells = stored(docs.select(*(c.alias(d) for d, c in key.items()), tokens.alias("tokens")).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
+    cells = docs.select(*(c.alias(d) for d, c in key.items()), tokens.alias("tokens")).groupBy(*DIMENSIONS)
+    cells = gathered(stored(cells.agg(F.sum("tokens").alias("tokens"))))
     targets = targets or {d: damped_targets(cells, d, power) for d in DIMENSIONS}
     ratios = raked_weights(cells, targets).withColumn("ratio", F.col("weight") / F.col("tokens"))
     most = ratios.agg(F.max("ratio").alias("most"))

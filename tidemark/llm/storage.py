@@ -34,3 +34,11 @@ def sized(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     Meant for narrow tables that are already stored, so that counting is cheap.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def gathered(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` in one partition if it has at most ``max_rows`` rows, else as it is.
+
+    Steps over a table that small then need no shuffle.
+    """
+    return df.coalesce(1) if df.count() <= max_rows else df
