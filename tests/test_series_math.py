@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import diagnostics as D
@@ -96,3 +97,16 @@ def test_adf_pvalue_surface():
     assert D.adf_pvalue(3.0) == 1.0 and D.adf_pvalue(-20.0) == 0.0
     assert abs(D.adf_pvalue(-2.86154) - 0.05) < 0.01
     assert abs(D.adf_pvalue(-3.43035) - 0.01) < 0.005
+
+
+def test_rsi_keeps_its_value_over_a_long_flat_end(spark):
+    prices = [100.0 + (i % 7) for i in range(200)] + [103.0] * 1800
+    pdf = pd.DataFrame({"k": "a", "day": range(len(prices)), "price": prices})
+    got = [r.rsi_14 for r in S.add_rsi(spark.createDataFrame(pdf), ["k"], "day").orderBy("day").collect()]
+    assert got[-1] == pytest.approx(got[250], rel=1e-6) and abs(got[-1] - 50) > 0.1
+
+
+def test_constant_series_have_no_autocorrelation(spark):
+    pdf = pd.DataFrame({"k": ["flat"] * 30 + ["moving"] * 30, "t": list(range(30)) * 2, "v": [0.1] * 30 + [float(i % 4) for i in range(30)]})
+    got = D.autocorrelation(spark.createDataFrame(pdf), ["k"], "t", "v", 3)
+    assert {r.k for r in got.select("k").distinct().collect()} == {"moving"}

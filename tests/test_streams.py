@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
-from tidemark.plans import holdings
+from tidemark.plans import holdings, streams, ticks
 from tidemark.plans.sql import load
 from tidemark.sources.payloads import TICK_ROW_COLUMNS
 from tidemark.streaming import flows
@@ -69,3 +69,21 @@ def test_holdings_stream_equals_batch_summary(spark, sf001):
     got = spark.read.parquet(f"{out}/sum").drop("Data_Processamento")
     want = holdings.holdings_summary(spark, sf001, out_dir=tempfile.mkdtemp()).drop("Data_Processamento")
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_holdings_job_over_a_folder_of_part_files_and_a_second_run_date(spark, sf001, out_dir):
+    data = tempfile.mkdtemp()
+    spark.read.parquet(f"{sf001}/index_reports.parquet").repartition(3).write.parquet(f"{data}/index_reports.parquet")
+    for as_of in ("2025-01-02", "2025-01-03", "2025-01-03"):
+        got = streams.holdings_stream_refresh(spark, data, as_of, out_dir)
+        want = holdings.holdings_summary(spark, data, as_of, f"{out_dir}/{as_of}").select(*got.columns)
+        assert [r[:2] + r[3:] for r in _rows(got)] == [r[:2] + r[3:] for r in _rows(want)]
+
+
+def test_history_is_extended_once(spark, out_dir):
+    history = spark.sql("select 'a' coin_id, date'2025-01-01' day, 1.0D price, 'history' source")
+    history.write.parquet(f"{out_dir}/history")
+    incoming = spark.sql("select 'a' coin_id, explode(sequence(date'2025-01-01', date'2025-01-05')) day, 2.0D price")
+    added = [ticks.extend_history(spark, f"{out_dir}/history", incoming, "2025-01-05").count() for _ in range(2)]
+    assert added == [3, 0]
+    assert sorted(r.price for r in spark.read.parquet(f"{out_dir}/history").collect()) == [1.0, 2.0, 2.0, 2.0]

@@ -27,7 +27,8 @@ def autocorrelation(df: DataFrame, keys: list[str], order: str, value: str, max_
     sums = [F.sum(F.col("_dev") * F.col("_dev")).alias("_s0")] + [
         F.sum(F.col("_dev") * F.col(f"_l{k}")).alias(f"_s{k}") for k in range(1, max_lag + 1)
     ]
-    agg = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *sums).where((F.col("_n") >= 2) & (F.col("_s0") > 0))
+    agg = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), (F.min("_dev") < F.max("_dev")).alias("_varies"), *sums)
+    agg = agg.where((F.col("_n") >= 2) & F.col("_varies"))
     acfs = F.array(*[F.coalesce(F.col(f"_s{k}"), F.lit(0.0)) / F.col("_s0") for k in range(0, max_lag + 1)])
     agg = agg.select(*keys, "_n", acfs.alias("_acf"))
     kmax = F.least(F.lit(max_lag), F.col("_n") - 1).cast("int")

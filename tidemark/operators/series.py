@@ -95,10 +95,9 @@ def add_ema(df: DataFrame, keys: list[str], t: str, x: str, alpha: float, out: s
     ``e[t] = alpha * sum_j r^(t-j) x'[j]`` with ``r = 1 - alpha`` and
     ``x'[start] = x[start]/alpha``.  Rows are cut into blocks of ``P`` rows
     with ``r^P = e^-horizon``; each term is scaled relative to its block start,
-    so a running sum inside the block never overflows, and the two previous
-    block totals carry the history (older terms weigh below ``e^-horizon``,
-    under double precision).  Every window is a running (unbounded-preceding)
-    frame, so the cost is linear in the series length.
+    so a running sum inside the block never overflows, and one total for each
+    earlier block carries the whole history.  Every window is a running
+    (unbounded-preceding) frame.
     """
     u = F.col(t) - start
     if alpha >= 1.0:
@@ -113,13 +112,11 @@ def add_ema(df: DataFrame, keys: list[str], t: str, x: str, alpha: float, out: s
     d = d.withColumn("_c", F.sum("_xs").over(in_block))
     before = Window.partitionBy(*keys).orderBy(t).rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("_m") == p - 1
-    d = d.withColumn("_t1", F.last(F.when(end, F.col("_c")), ignorenulls=True).over(before))
-    d = d.withColumn("_t2", F.last(F.when(end, F.coalesce(F.col("_t1"), F.lit(0.0))), ignorenulls=True).over(before))
-    prev1 = F.when(F.col("_q") >= 1, F.coalesce(F.col("_t1"), F.lit(0.0))).otherwise(F.lit(0.0))
-    prev2 = F.when(F.col("_q") >= 1, F.coalesce(F.col("_t2"), F.lit(0.0))).otherwise(F.lit(0.0))
-    total = F.col("_c") + math.exp(p * lnr) * prev1 + math.exp(2 * p * lnr) * prev2
+    d = d.withColumn("_ends", F.collect_list(F.when(end, F.col("_c"))).over(before))
+    decay = math.exp(p * lnr)
+    total = F.col("_c") + decay * F.aggregate("_ends", F.lit(0.0), lambda held, c: held * decay + c)
     e = F.when(u >= 0, alpha * F.exp(F.col("_m") * lnr) * total)
-    return d.withColumn(out, e).drop("_q", "_m", "_xs", "_c", "_t1", "_t2")
+    return d.withColumn(out, e).drop("_q", "_m", "_xs", "_c", "_ends")
 
 
 def add_rsi(df: DataFrame, keys: list[str], order: str, price: str = "price", n: int = 14, out: str = "rsi_14") -> DataFrame:

@@ -92,7 +92,7 @@ def bars_sequence_prep(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Sequence-model input: 60-row scaled windows per split; scaler state and sequences are written."""
     seq, state = sequence_table(spark, data_dir)
     write_table(state, output_dir(spark, data_dir, "sequence_scaler_state", out_dir))
-    return overwrite_table(seq, output_dir(spark, data_dir, "sequences", out_dir), ["split"])
+    return overwrite_table(seq, output_dir(spark, data_dir, "sequences", out_dir), ["split"], cluster=False)
 
 
 def linear_window_model(look_back: int = 60, n_features: int = 5, feature: int = 3):

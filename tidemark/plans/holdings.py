@@ -73,7 +73,7 @@ def holdings_summary(spark: SparkSession, data_dir: str, as_of: str = "2025-01-0
     """
     summary = summarise_holdings(parsed_reports(spark, data_dir), as_of)
     path = output_dir(spark, data_dir, "refined/holdings_summary", out_dir)
-    write_partitioned(summary, path, ["Data_Processamento"])
+    write_partitioned(summary, path, ["Data_Processamento"], cluster=False)
     register_table(spark, path, SUMMARY_VIEW)
     run = date_stamp(F.to_date(F.lit(as_of)))
     return read_written(summary, path).where(F.col("Data_Processamento") == run)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,7 +40,8 @@ def prepared(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
                                                                        "subset")
     d = feats.drop("contratado").join(lab, KEYS).withColumnRenamed("_y", "contratado")
     d = d.join(split_labelled(d.where(F.col("subset") == "labelled")).select(*KEYS, "split"), KEYS, "left")
-    path = output_dir(spark, data_dir, "model/prepared", out_dir)
+    # A folder for each run: frames that read an earlier one stay valid.
+    path = os.path.join(output_dir(spark, data_dir, "model/prepared", out_dir), uuid.uuid4().hex)
     write_table(d, path)
     return spark.read.parquet(path)
 
@@ -262,8 +264,12 @@ def _exists(spark, path):
 
 
 def score_pending(spark: SparkSession, data_dir: str, model, vocab, meta, out_dir: str | None = None) -> DataFrame:
-    d = prepared(spark, data_dir, out_dir).where(F.col("subset") == "pending")
-    feats = assemble(d, vocab, meta["categories"])
+    return score_rows(prepared(spark, data_dir, out_dir).where(F.col("subset") == "pending"), model, vocab, meta)
+
+
+def score_rows(rows: DataFrame, model, vocab, meta) -> DataFrame:
+    """Hire probability and flag of prepared applications."""
+    feats = assemble(rows, vocab, meta["categories"])
     scored = C.probability(model, feats.select(*KEYS, "id_candidato", "features"))
     return scored.select(*KEYS, "id_candidato", F.col("probability_1").alias("probability"),
                          (F.col("probability_1") > 0.5).cast("int").alias("flag"))
@@ -298,10 +304,11 @@ def persist_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
     model.write().overwrite().save(os.path.join(copy, "model"))
     write_table(vocab, os.path.join(copy, "vocabulary"))
     spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(os.path.join(copy, "meta"))
-    live = score_pending(spark, data_dir, model, vocab, meta, out_dir)
+    pending = prepared(spark, data_dir, out_dir).where(F.col("subset") == "pending")
+    live = score_rows(pending, model, vocab, meta)
     meta2 = json.loads(spark.read.json(os.path.join(copy, "meta")).first()["meta"])
-    reloaded = score_pending(spark, data_dir, GBTClassificationModel.load(os.path.join(copy, "model")),
-                             spark.read.parquet(os.path.join(copy, "vocabulary")), meta2, out_dir)
+    reloaded = score_rows(pending, GBTClassificationModel.load(os.path.join(copy, "model")),
+                          spark.read.parquet(os.path.join(copy, "vocabulary")), meta2)
     return live.select(*KEYS, "probability").join(
         reloaded.select(*KEYS, F.col("probability").alias("probability_reloaded")), KEYS)
 

@@ -13,8 +13,11 @@ from tidemark.streaming import flows
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream of the landed table ``name`` under ``data_dir`` (its files are picked up as they land)."""
-    schema = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).schema
+    """Stream of the landed table ``name`` under ``data_dir``, a file or a folder of part files that are picked up as they land."""
+    path = os.path.join(data_dir, f"{name}.parquet")
+    schema = spark.read.parquet(path).schema
+    if flows.is_folder(spark, path):
+        return flows.file_stream(spark, path, schema)
     return flows.file_stream(spark, data_dir, schema, glob=f"{name}.parquet")
 
 

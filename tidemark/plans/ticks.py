@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from tidemark.plans.common import output_dir
 from tidemark.sources.payloads import TICK_ROW_COLUMNS, parse_payloads
 from tidemark.sources.sinks import overwrite_table, write_table
 from tidemark.sources.tables import load_table
+from tidemark.session import written_once
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,20 +117,24 @@ def append_new_days(history: DataFrame, incoming: DataFrame, as_of: str) -> Data
     return new.select("coin_id", "day", "price", F.lit("incoming").alias("source"))
 
 
+def extend_history(spark: SparkSession, path: str, incoming: DataFrame, as_of: str) -> DataFrame:
+    """Append to the history stored at ``path`` what :func:`append_new_days` finds new; returns the added rows.
+
+    A second call with the same rows adds nothing, and earlier rows stay.
+    """
+    added = written_once(append_new_days(spark.read.parquet(path), incoming, as_of), "history-days")
+    added.write.mode("append").parquet(path)
+    return added
+
+
 def daily_history_refresh(spark: SparkSession, data_dir: str, as_of: str = "2025-02-10", out_dir: str | None = None) -> DataFrame:
-    """Extend the stored daily price history with new days from freshly parsed payloads.
+    """Build a daily price history from the landed ticks and extend it with new days from the price payloads.
 
-    The stored history is (re)built from the landed ticks, then only days after
-    each coin's last stored day and before ``as_of`` are appended.  Returns the
-    appended rows; refreshing again appends nothing.
+    Each call starts a history of its own, so that its result can be repeated;
+    use :func:`extend_history` to keep one current.  Returns the added rows.
     """
-    path = output_dir(spark, data_dir, "daily_history", out_dir)
+    path = os.path.join(output_dir(spark, data_dir, "daily_history", out_dir), uuid.uuid4().hex)
     base = T.daily_mean(_ticks(spark, data_dir)).where(F.col("price").isNotNull())
-    base.select("coin_id", "day", "price", F.lit("history").alias("source")).write.mode("overwrite").parquet(path)
+    base.select("coin_id", "day", "price", F.lit("history").alias("source")).write.parquet(path)
     ticks, _ = parse_payloads(load_table(spark, data_dir, "price_payloads"))
-    incoming = incoming_daily(ticks)
-    new_path = path + "_appended"
-    append_new_days(spark.read.parquet(path), incoming, as_of).write.mode("overwrite").parquet(new_path)
-    appended = spark.read.parquet(new_path)
-    appended.write.mode("append").parquet(path)
-    return appended
+    return extend_history(spark, path, incoming_daily(ticks), as_of)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,10 +59,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """Folder for a job's written tables, under the cluster's checkpoint folder.
 
     Jobs that land tables (raw, refined, state, models) write below
-    ``<spark.checkpoint.dir>/tidemark/<name>`` (or the SQL warehouse folder when
-    no checkpoint folder is set) unless the caller passes an explicit path.
+    ``<spark.checkpoint.dir>/tidemark/<name>`` unless the caller passes an
+    explicit path.  Without a checkpoint folder there is nowhere that all
+    machines can read, and this raises an error.
     """
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    root = checkpoint_root(spark)
     if not root:
         raise ValueError(
             "no output folder: pass one explicitly or set spark.checkpoint.dir to a shared folder"
@@ -69,6 +71,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root.rstrip("/"), WORK_SUBDIR, name)
 
 
+def written_once(df, name: str):
+    """``df`` written to a new folder of its own and read back: every later use sees the same rows in the same pieces."""
+    path = work_dir(df.sparkSession, f"{name}/{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[int] = set()
 
 

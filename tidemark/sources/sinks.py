@@ -12,7 +12,8 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "over
     With ``replace_all`` an overwrite replaces the whole table instead.  With
     ``cluster`` the rows are first hash-partitioned on ``by`` so each task
     writes whole folders (one file per partition value instead of one per
-    task and value), and folders are written in parallel.
+    task and value), and folders are written in parallel.  Leave it off where
+    there are few values, so that a value is not written by a single task.
     """
     if cluster:
         df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
@@ -38,10 +39,10 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def overwrite_table(df: DataFrame, path: str, by: list[str] | None = None) -> DataFrame:
+def overwrite_table(df: DataFrame, path: str, by: list[str] | None = None, cluster: bool = True) -> DataFrame:
     """Replace the whole table at ``path`` with ``df`` (partitioned by ``by`` if given); return the stored rows."""
     if by:
-        write_partitioned(df, path, by, replace_all=True)
+        write_partitioned(df, path, by, cluster=cluster, replace_all=True)
     else:
         write_table(df, path)
     return read_written(df, path)

@@ -29,6 +29,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def file_stream(spark: SparkSession, source: str, schema: StructType, max_files: int | None = None,
                 fmt: str = "parquet", glob: str | None = None) -> DataFrame:
     """A streaming read of files landing under the folder ``source`` (oldest first), optionally name-filtered."""
@@ -48,11 +53,11 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
 
 def refresh_holdings(spark: SparkSession, files: DataFrame, raw_path: str, summary_path: str, checkpoint: str,
                      as_of: str) -> None:
-    """Parse arriving report files (path, content) into the raw table and refresh the summary per batch.
+    """Parse arriving report files (path, content) into the raw table, then refresh the summary.
 
     Files are identified by path: rows of a path already in the raw table are
-    not appended again.  After each batch the summary over the whole raw table
-    replaces the ``as_of`` partition of the summary table.
+    not appended again.  Afterwards, also if no file arrived, the summary over the
+    whole raw table replaces the ``as_of`` partition of the summary table.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -61,11 +66,11 @@ def refresh_holdings(spark: SparkSession, files: DataFrame, raw_path: str, summa
             seen = spark.read.parquet(raw_path).select("path").distinct()
             rows = rows.join(seen, "path", "left_anti")
         write_partitioned(with_date_partition(rows), raw_path, ["date"], mode="append")
-        if path_exists(spark, raw_path):
-            raw = spark.read.parquet(raw_path).select(*REPORT_COLUMNS)
-            write_partitioned(summarise_holdings(raw, as_of), summary_path, ["Data_Processamento"])
 
     _run(files, handle, checkpoint, "holdings_refresh")
+    if path_exists(spark, raw_path):
+        raw = spark.read.parquet(raw_path).select(*REPORT_COLUMNS)
+        write_partitioned(summarise_holdings(raw, as_of), summary_path, ["Data_Processamento"], cluster=False)
 
 
 def ingest_payloads(spark: SparkSession, payloads: DataFrame, ticks_path: str, rejects_path: str,
