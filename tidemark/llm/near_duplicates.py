@@ -126,14 +126,24 @@ def _candidate_links(firsts: DataFrame, threshold: float) -> DataFrame:
         live.join(firsts.select("id", "right"), "id")
         .select("id", F.explode("subs").alias("a"), "right")
         .select("id", "a", F.posexplode("right").alias("j", "b"))
-        .select("id", F.xxhash64("a.i", "a.sub", "j", "b").alias("key")),
+        .select("id", F.xxhash64("a.i", "a.sub", "j", "b").alias("key"), (F.col("a.i") == F.col("j")).alias("early")),
         "tables",
     )
-    # Many tables hold the very same documents: one of them is enough.
-    full = tables.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who")).where("n > 1")
-    chosen = full.groupBy("n", "who").agg(F.min("key").alias("key")).select("key")
-    buckets = stored(tables.join(chosen, "key", "left_semi").select("id", F.col("key").alias("grp")))
-    with_sketch = buckets.join(firsts.select("id", "sketch"), "id")
+    # A few tables join most of what belongs together; the others then only matter where they hold several clusters.
+    sketches = firsts.select("id", "sketch")
+    first = stored(_sketch_links(tables.where("early").withColumn("label", F.col("id")), sketches, threshold), "early-links")
+    known = stored(connected_components(first).toDF("id", "cluster"), "early-clusters")
+    rest = tables.where("not early").join(sized(known), "id", "left").select("id", "key", F.coalesce("cluster", "id").alias("label"))
+    return first.union(_sketch_links(rest, sketches, threshold)).union(known)
+
+
+def _sketch_links(tables: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """Links between labels whose members share a key and have sketches that allow ``threshold``."""
+    # Many keys have the very same members: one of them is enough.
+    who = F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who")
+    full = tables.groupBy("key").agg(F.count("*").alias("n"), who, F.min("label").alias("low"), F.max("label").alias("high"))
+    chosen = full.where("low < high").groupBy("n", "who").agg(F.min("key").alias("key")).select("key")
+    buckets = stored(tables.join(chosen, "key", "left_semi").select("id", "label", F.col("key").alias("grp")), "buckets")
     n_hashes = 2 * bands_for(threshold) * BAND_ROWS
     least = math.floor(n_hashes * threshold - 5 * math.sqrt(n_hashes * threshold * (1 - threshold)))
 
@@ -147,7 +157,7 @@ def _candidate_links(firsts: DataFrame, threshold: float) -> DataFrame:
 
         return _spanning(batches, alike)
 
-    return _in_blocks(with_sketch, F.lit(1)).mapInArrow(link, LINKS)
+    return _in_blocks(buckets.join(sketches, "id"), F.lit(1)).mapInArrow(link, LINKS)
 
 
 def _confirmed_links(texts: DataFrame, members: DataFrame, percent: int, width: int) -> DataFrame:
@@ -171,7 +181,7 @@ def _confirmed_links(texts: DataFrame, members: DataFrame, percent: int, width:
 
     sets = texts.join(sized(members), "id").select("id", "grp", "text").mapInArrow(gather, "id long, grp long, shingles array<long>")
     kept = stored(sets.dropDuplicates(["id"]), "shingles")
-    return _in_blocks(kept, F.size("shingles")).mapInArrow(confirm, LINKS)
+    return _in_blocks(kept.withColumn("label", F.col("id")), F.size("shingles")).mapInArrow(confirm, LINKS)
 
 
 def _in_blocks(members: DataFrame, weight) -> DataFrame:
@@ -212,21 +222,26 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _spanning(batches: Iterator[pa.RecordBatch], alike: Callable[[pa.Table], np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """For each piece, links that connect exactly what ``alike``'s matrix connects."""
+    """For each piece, links between labels that connect exactly what ``alike``'s matrix and equal labels connect."""
     a, b = [], []
     for piece in _pieces(batches):
         if piece.num_rows < 2:
             continue
-        near, ids = alike(piece), piece.column("id").to_numpy()
-        waiting = np.ones(len(ids), bool)
-        for root in range(len(ids)):
-            frontier = np.array([root]) if waiting[root] else np.empty(0, int)
+        labels = piece.column("label").to_numpy()
+        near = alike(piece) | (labels[:, None] == labels)
+        waiting = np.ones(len(labels), bool)
+        for root in range(len(labels)):
+            if not waiting[root]:
+                continue
+            frontier, reached = np.array([root]), []
             waiting[root] = False
             while len(frontier):
+                reached.append(labels[frontier])
                 frontier = np.flatnonzero(near[frontier].any(axis=0) & waiting)
                 waiting[frontier] = False
-                a.append(np.full(len(frontier), ids[root]))
-                b.append(ids[frontier])
+            others = np.setdiff1d(np.concatenate(reached), labels[root : root + 1])
+            a.append(np.full(len(others), labels[root]))
+            b.append(others)
     if a:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import work_dir
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 200_000
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
