@@ -179,7 +179,7 @@ def _train_rows(spark, data_dir, out_dir=None) -> DataFrame:
 def smote_oversample(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Training rows plus synthetic minority rows (SMOTE, 5 neighbours, seed 42) until classes balance."""
     tr = _train_rows(spark, data_dir, out_dir)
-    return R.smote(tr, "id", "contratado", "features", k=k, seed=seed)
+    return R.smote(tr, "id", "contratado", "features", k=k, seed=seed, order=KEYS)
 
 
 def smote_approx_neighbours(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
@@ -196,7 +196,7 @@ def edited_nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 3, ou
     """Training rows whose 3 nearest other rows (seven numeric match features) all share their class."""
     d = prepared(spark, data_dir, out_dir).where(F.col("split") == "train")
     d = d.withColumn("_v", F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES])).withColumn("id", _row_id())
-    kept = R.edited_nearest_neighbours(d, "id", "contratado", "_v", k=k)
+    kept = R.edited_nearest_neighbours(d, "id", "contratado", "_v", k=k, order=KEYS)
     return kept.select(*KEYS, "contratado")
 
 
