@@ -126,15 +126,27 @@ def _candidate_links(firsts: DataFrame, threshold: float) -> DataFrame:
         live.join(firsts.select("id", "right"), "id")
         .select("id", F.explode("subs").alias("a"), "right")
         .select("id", "a", F.posexplode("right").alias("j", "b"))
-        .select("id", F.xxhash64("a.i", "a.sub", "j", "b").alias("key"), (F.col("a.i") == F.col("j")).alias("early")),
+        .select(
+            "id",
+            F.xxhash64("a.i", "a.sub", "j", "b").alias("key"),
+            (F.col("a.i") == F.col("j")).alias("early"),
+            (F.greatest("a.i", "j") == 0).alias("first"),
+        ),
         "tables",
     )
-    # A few tables join most of what belongs together; the others then only matter where they hold several clusters.
+    # One table joins most of what belongs together.  Then one member stands for its whole cluster in a few more
+    # tables.  All members are only compared in the buckets that still hold several clusters.
     sketches = firsts.select("id", "sketch")
-    first = stored(_sketch_links(tables.where("early").withColumn("label", F.col("id")), sketches, threshold), "early-links")
-    known = stored(connected_components(first).toDF("id", "cluster"), "early-clusters")
-    rest = tables.where("not early").join(sized(known), "id", "left").select("id", "key", F.coalesce("cluster", "id").alias("label"))
-    return first.union(_sketch_links(rest, sketches, threshold)).union(known)
+    links = stored(_sketch_links(tables.where("first").withColumn("label", F.col("id")), sketches, threshold), "first-links")
+    others = _labelled(tables.where("early and not first"), links).groupBy("key", "label").agg(F.min("id").alias("id"))
+    links = stored(links.union(_sketch_links(others, sketches, threshold)), "early-links")
+    return links.union(_sketch_links(_labelled(tables.where("not first"), links), sketches, threshold))
+
+
+def _labelled(tables: DataFrame, links: DataFrame) -> DataFrame:
+    """``id``, ``key`` and the cluster that ``links`` put the document in, or its own id."""
+    known = stored(connected_components(links).toDF("id", "cluster"), "known-clusters")
+    return tables.join(sized(known), "id", "left").select("id", "key", F.coalesce("cluster", "id").alias("label"))
 
 
 def _sketch_links(tables: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
