@@ -10,6 +10,8 @@ from tokenizers import Tokenizer
 # White space other than the space and the line feed (the White_Space property, and the separators 0x1C-0x1F).
 OTHER_SPACE = re.compile(r"[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 CACHED_WORDS = 600_000
+WORDS_AT_ONCE = 200
+SPACE = "\u0120"  # how byte-level vocabularies write a space
 
 
 class _Words(dict):
@@ -40,17 +42,29 @@ class TextEncoder:
         self.by_word = "ByteLevel(add_prefix_space=False" in str(self.tokenizer.pre_tokenizer) and not self.tokenizer.normalizer
         self.first, self.later = _Words(self._whole, ""), _Words(self._whole, " ")
         self.line_feed = self._whole("\n")
+        self.opens_word = np.zeros(1 << self.bits, bool)
+        self.opens_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode the words not seen yet, many in a call: each follows a space, so its first token begins with one."""
+        if len(self.later) >= CACHED_WORDS:
+            self.later.clear()
+        new = [w for w in words if w and w not in self.later]
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            some = new[at : at + WORDS_AT_ONCE]
+            packed = self._whole(" " + " ".join(some))
+            starts = np.flatnonzero(self.opens_word[np.frombuffer(packed, self.kind)]) * self.kind.itemsize
+            ends = [*starts[1:].tolist(), len(packed)]
+            self.later.update((w, packed[a:b]) for w, a, b in zip(some, starts.tolist(), ends, strict=True))
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, packed as ``kind``."""
         doubled = "  " in text or "\n\n" in text or " \n" in text or "\n " in text
         if not self.by_word or doubled or OTHER_SPACE.search(text) or any(t in text for t in self.special):
             return self._whole(text)
-        lines = []
-        for line in text.split("\n"):
-            words = line.split(" ")
-            lines.append(self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:])))
-        return self.line_feed.join(lines)
+        lines = [line.split(" ") for line in text.split("\n")]
+        self._learn({word for words in lines for word in words[1:]})
+        return self.line_feed.join(self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:])) for words in lines)
