@@ -22,6 +22,7 @@ from tidemark.operators.metrics import classification_report, confusion_matrix,
 from tidemark.operators.neighbours import approximate_knn, exact_knn
 from tidemark.plans import hiring as H
 from tidemark.plans.common import output_dir
+from tidemark.session import written_once
 from tidemark.sources.sinks import write_table
 
 KEYS = H.APP_KEYS
@@ -29,6 +30,7 @@ ONE_HOT_COLUMNS = ["tipo_contratacao", "nivel_profissional", "nivel_academico",
                    "ingles_vaga", "espanhol_vaga", "nivel_academico_vaga"]
 NUMERIC_FEATURES = ["match_ingles", "match_nivel_academico", "match_area_atuacao", "match_localidade", "match_pcd",
                     "qtd_keywords_cv", "match_cv_atividade"]
+PAIR_TEXTS = ["cv", "principais_atividades_vaga"]
 TEXT_COLUMNS = ["cv", "objetivo_profissional", "titulo_vaga", "principais_atividades_vaga"]
 
 
@@ -207,24 +209,38 @@ def resample_train(df: DataFrame) -> DataFrame:
     return R.edited_nearest_neighbours(over, "id", "contratado", "features")
 
 
+def _saved(df: DataFrame, path: str) -> DataFrame:
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def with_pair_cosine(rows: DataFrame, pair_vocab: DataFrame) -> DataFrame:
+    """Prepared rows with the CV/activities cosine taken in the space that ``pair_vocab`` was fitted on."""
+    cosine = TF.apply_pair_cosine(rows.select(*KEYS, *PAIR_TEXTS), KEYS, *PAIR_TEXTS, pair_vocab)
+    return rows.drop("match_cv_atividade").join(cosine.withColumnRenamed("cosine", "match_cv_atividade"), KEYS, "left")
+
+
 def _model_path(spark, data_dir, out_dir):
     return output_dir(spark, data_dir, "model/hire_gbt", out_dir)
 
 
 def train_hire_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rounds: int = 300):
     """Fit the whole hire pipeline on training rows; save model, state and metrics. Returns (model, test scores)."""
-    feats, vocab, cats = feature_table(spark, data_dir, out_dir)
-    feats = feats.cache()
+    root = _model_path(spark, data_dir, out_dir)
+    rows = prepared(spark, data_dir, out_dir)
+    known = rows.where(F.col("split") == "train")
+    fitted, cats = fit_feature_state(known)
+    vocab = _saved(fitted, os.path.join(root, "vocabulary"))
+    pair_vocab = _saved(TF.pair_cosine(known.select(*KEYS, *PAIR_TEXTS), KEYS, *PAIR_TEXTS)[1], os.path.join(root, "pair_vocabulary"))
+    feats = written_once(assemble(with_pair_cosine(rows, pair_vocab), vocab, cats), "model-features")
     train = feats.where(F.col("split") == "train")
     rounds, curve = C.select_rounds(train.select(*KEYS, "contratado", "features"), KEYS, resample_train,
                                     max_rounds=max_rounds)
-    model = C.fit(resample_train(train.select(*KEYS, "contratado", "features")), rounds)
+    model = C.fit(written_once(resample_train(train.select(*KEYS, "contratado", "features")), "model-train"), rounds)
     test = C.probability(model, feats.where(F.col("split") == "test").select(*KEYS, "contratado", "features"))
     test = test.select(*KEYS, "contratado", F.col("probability_1").alias("probability"),
                        (F.col("probability_1") > 0.5).cast("int").alias("predicted"))
-    root = _model_path(spark, data_dir, out_dir)
     model.write().overwrite().save(os.path.join(root, "model"))
-    write_table(vocab, os.path.join(root, "vocabulary"))
     terms = [r["term"] for r in vocab.orderBy("index").collect()]
     meta = {"categories": cats, "feature_names": feature_names(terms, cats), "rounds": rounds}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(os.path.join(root, "meta"))
@@ -247,14 +263,17 @@ def hire_model_training(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def load_hire_model(spark: SparkSession, data_dir: str, out_dir: str | None = None):
-    """(model, vocabulary, meta) saved by training; trains first when nothing is saved yet."""
+    """(model, vocabulary, pair vocabulary, meta) saved by training; trains first when nothing is saved yet."""
     root = _model_path(spark, data_dir, out_dir)
     if not os.path.exists(os.path.join(root, "meta")) and not _exists(spark, os.path.join(root, "meta")):
         train_hire_model(spark, data_dir, out_dir)
+    return _load_state(spark, root)
+
+
+def _load_state(spark: SparkSession, root: str):
     model = GBTClassificationModel.load(os.path.join(root, "model"))
-    vocab = spark.read.parquet(os.path.join(root, "vocabulary"))
-    meta = json.loads(spark.read.json(os.path.join(root, "meta")).first()["meta"])
-    return model, vocab, meta
+    vocab, pair_vocab = (spark.read.parquet(os.path.join(root, name)) for name in ("vocabulary", "pair_vocabulary"))
+    return model, vocab, pair_vocab, json.loads(spark.read.json(os.path.join(root, "meta")).first()["meta"])
 
 
 def _exists(spark, path):
@@ -263,13 +282,9 @@ def _exists(spark, path):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def score_pending(spark: SparkSession, data_dir: str, model, vocab, meta, out_dir: str | None = None) -> DataFrame:
-    return score_rows(prepared(spark, data_dir, out_dir).where(F.col("subset") == "pending"), model, vocab, meta)
-
-
-def score_rows(rows: DataFrame, model, vocab, meta) -> DataFrame:
-    """Hire probability and flag of prepared applications."""
-    feats = assemble(rows, vocab, meta["categories"])
+def score_rows(rows: DataFrame, model, vocab: DataFrame, pair_vocab: DataFrame, meta: dict) -> DataFrame:
+    """Hire probability and flag of prepared applications; each row's score depends on that row and the saved state alone."""
+    feats = assemble(with_pair_cosine(rows, pair_vocab), vocab, meta["categories"])
     scored = C.probability(model, feats.select(*KEYS, "id_candidato", "features"))
     return scored.select(*KEYS, "id_candidato", F.col("probability_1").alias("probability"),
                          (F.col("probability_1") > 0.5).cast("int").alias("flag"))
@@ -277,8 +292,8 @@ def score_rows(rows: DataFrame, model, vocab, meta) -> DataFrame:
 
 def pending_application_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score pending applications with the saved model and state (no refit); the scored table is written."""
-    model, vocab, meta = load_hire_model(spark, data_dir, out_dir)
-    scored = score_pending(spark, data_dir, model, vocab, meta, out_dir)
+    state = load_hire_model(spark, data_dir, out_dir)
+    scored = score_rows(prepared(spark, data_dir, out_dir).where(F.col("subset") == "pending"), *state)
     path = output_dir(spark, data_dir, "model/pending_scores", out_dir)
     write_table(scored, path)
     return spark.read.parquet(path)
@@ -299,16 +314,15 @@ def persist_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
     training time), loaded back and used to score the same rows; the law is
     that both probabilities agree for every row.
     """
-    model, vocab, meta = load_hire_model(spark, data_dir, out_dir)
+    model, vocab, pair_vocab, meta = load_hire_model(spark, data_dir, out_dir)
     copy = output_dir(spark, data_dir, "model/persist_check", out_dir)
     model.write().overwrite().save(os.path.join(copy, "model"))
     write_table(vocab, os.path.join(copy, "vocabulary"))
+    write_table(pair_vocab, os.path.join(copy, "pair_vocabulary"))
     spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(os.path.join(copy, "meta"))
     pending = prepared(spark, data_dir, out_dir).where(F.col("subset") == "pending")
-    live = score_rows(pending, model, vocab, meta)
-    meta2 = json.loads(spark.read.json(os.path.join(copy, "meta")).first()["meta"])
-    reloaded = score_rows(pending, GBTClassificationModel.load(os.path.join(copy, "model")),
-                          spark.read.parquet(os.path.join(copy, "vocabulary")), meta2)
+    live = score_rows(pending, model, vocab, pair_vocab, meta)
+    reloaded = score_rows(pending, *_load_state(spark, copy))
     return live.select(*KEYS, "probability").join(
         reloaded.select(*KEYS, F.col("probability").alias("probability_reloaded")), KEYS)
 
@@ -343,7 +357,7 @@ def grid_search(spark: SparkSession, data_dir: str, trials: int | None = 6, out_
 
 def feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Feature name and importance from the trained hire classifier."""
-    model, _, meta = load_hire_model(spark, data_dir, out_dir)
+    model, _, _, meta = load_hire_model(spark, data_dir, out_dir)
     imp = model.featureImportances.toArray().tolist()
     names = meta["feature_names"]
     return spark.createDataFrame([(names[i] if i < len(names) else f"f{i}", float(v)) for i, v in enumerate(imp)],
