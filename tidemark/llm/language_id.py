@@ -23,6 +23,7 @@ from tidemark.llm.storage import stored
 from tidemark.session import ship_package
 
 UNKNOWN = "und"
+SHARES = 64
 BUCKETS = 2048
 SAMPLE_PER_LANGUAGE = 400
 # Language codes by family; a language in none of them is a family of its own.
@@ -76,8 +77,12 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, id_c
     """
     ship_package(docs.sparkSession)
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    first = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = labelled.select(id_col, lang_col).withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language)
+    # Ranked within shares of a language first, so that no task gets all rows of a frequent one.
+    chosen = labelled.select(id_col, lang_col, F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(SHARES)).alias("share"))
+    for group in ([lang_col, "share"], [lang_col]):
+        first = Window.partitionBy(*group).orderBy(F.xxhash64(id_col), id_col)
+        chosen = chosen.withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language)
+    chosen = chosen.drop("share")
     sample = labelled.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
