@@ -43,3 +43,24 @@ def test_no_line_disappears(spark):
 
 def test_empty_table(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_long_passages_within_lines(spark):
+    rng = random.Random(2)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+    paragraph, endless, phrase = f"{prose(12)}. {prose(30)}. {prose(15)}.", prose(51), prose(12)
+    docs = [
+        (1, f"{paragraph}\n{phrase}"),
+        (2, paragraph),
+        (3, f"Own start. {paragraph} Own end.\nlast"),
+        (4, f"{prose(20)} {endless} {prose(20)}"),
+        (5, f"{prose(9)} {endless} {prose(9)}"),
+        (6, f"{prose(9)} {phrase} {prose(9)}"),
+        (7, f"Other start. {paragraph}\nlast"),
+    ]
+    got = {r.doc_id: r for r in without_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert [got[k].text for k in (1, 4, 6)] == [docs[k - 1][1] for k in (1, 4, 6)]
+    assert (got[2].text, got[2].n_removed) == ("", 1)
+    assert (got[3].text, got[3].n_removed) == ("Own start. Own end.\nlast", 0)
+    assert got[7].text == "Other start. \nlast"
+    assert len(got[5].text.split()) <= 18 + 51 - 20

@@ -36,7 +36,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Document texts without the passages of three or more lines that an earlier document has."""
+    """Document texts without the passages that an earlier document has."""
     return without_repeated_passages(load_table(spark, data_dir, "documents"))
 
 
