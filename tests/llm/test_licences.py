@@ -1,5 +1,7 @@
 """Licence lookup on texts that are made up for the tests, around public licence texts."""
 
+import textwrap
+
 from tidemark.llm.licences import TEXTS, licence_matches
 
 
@@ -27,3 +29,16 @@ def test_texts_and_notices(spark):
 
 def test_empty_table(spark):
     assert licence_matches(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_whole_texts_however_wrapped(spark):
+    texts = {file.stem: file.read_text(encoding="utf-8") for file in TEXTS.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "Unlicense"} <= set(texts)
+    unwrapped = {k: "\n\n".join(" ".join(p.split()) for p in t.split("\n\n")) for k, t in texts.items() if "BSD" in k or k in ("ISC", "MIT", "Unlicense")}
+    rows = [(k, k, t) for k, t in texts.items()]
+    rows += [(f"{k} {width}", k, "\n\n".join(textwrap.fill(p, width) for p in t.split("\n\n"))) for k, t in unwrapped.items() for width in range(40, 90)]
+    rows += [(f"{k} reserved", k, f"Copyright (c) 2020, Some One\nAll rights reserved.\n\n{t}") for k, t in unwrapped.items()]
+    rows += [(f"{k} terms", k, texts[k].split("END OF TERMS")[0]) for k in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1")]
+    rows.append(("moved", "GPL-2.0", texts["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")))
+    found = licence_matches(spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id string, text string")).where("whole_text").collect()
+    assert {(r.doc_id, r.licence) for r in found} == {(i, k) for i, k, _ in rows}

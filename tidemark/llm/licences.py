@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.storage import sized
 
 TEXTS = Path(__file__).with_name("licence_texts")
+# What follows this line in a licence text is advice on using it, which copies may leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 # Names by which notices refer to licences; a version follows where there are several.
 NAMES = {
     "MIT": ["MIT License"],
@@ -28,10 +30,16 @@ NAMES = {
 } | {
     f"CC-{terms}-{version}": [f"CC {terms} {version}"] for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("3.0", "4.0")
 }
+# What follows "copyright" where a line of a licence's own wording begins with it.
+WORDING = (
+    r"[^\w\n]*(?:$|notice|holder|owner|licen[cs]e|law|interest|disclaimer|permission|treat|statement|doctrine"
+    r"|(?:and|also|are|if|in|like|line|on|or|patents?|the software|those)\b)"
+)
 # Spellings that mean the same, in the order in which they are replaced.
 SPELLINGS = (
-    (r"(?m)^\W*(?:copyright|\(c\)|©)[^\n]*$", ""),
+    (rf"(?m)^[^\w\n]*(?:copyright\b(?!{WORDING})[^\n]*|(?:\(c\)[^\w\n]*\d{{4}}|©)[^\n]*|all rights reserved[^\w\n]*)$", ""),
     (r"[^\p{L}\p{N}]+", " "),
+    (r"\bhttps? |\b(?:51 franklin|59 temple|675 mass) (?:\w+ ){1,8}?usa\b ?", ""),
     (r"\blicence", "license"),
     (r"\bcreative commons attribution\b", "cc by"),
     (r"\b(?:gnu gpl|gpl) ?(?=v?\d)", "gnu general public license "),
@@ -45,7 +53,7 @@ SPELLINGS = (
 
 
 def digest(text: Column) -> Column:
-    """The SHA-256 digest of ``text`` without case, punctuation, copyright lines, lead-ins and variant spellings."""
+    """The SHA-256 digest of ``text`` without case, punctuation, copyright lines, lead-ins, postal addresses and variant spellings."""
     text = F.lower(text)
     for pattern, by in SPELLINGS:
         text = F.regexp_replace(text, pattern, by)
@@ -55,6 +63,7 @@ def digest(text: Column) -> Column:
 def known_licences(spark: SparkSession) -> DataFrame:
     """``licence`` and ``digest`` of the licence texts in this package, with and without a title, and of the names in notices."""
     rows = [(file.stem, file.read_text(encoding="utf-8")) for file in sorted(TEXTS.glob("*.txt"))]
+    rows += [(licence, part) for licence, text in rows if END_OF_TERMS in text for terms in [text.split(END_OF_TERMS)[0]] for part in (terms, terms + END_OF_TERMS)]
     rows += [(licence, f"{name}\n{text}") for licence, text in rows for name in NAMES[licence]]
     rows += [(licence, name) for licence, names in NAMES.items() for name in names]
     return spark.createDataFrame(rows, "licence string, text string").select("licence", digest(F.col("text")).alias("digest")).distinct()
