@@ -39,6 +39,14 @@ def test_verbatim_recased_and_refilled_copies(spark):
     assert got == {(d, i): 1.0 for d, i in [(10, 1), (10, 5), (11, 2), (12, 1), (12, 5), (19, 1), (19, 5)]}
 
 
+def test_names_that_begin_sentences(spark):
+    item = "Anna has 5 apples. Ben has 7 apples. Cara has 9. How many apples do they have?"
+    changed = "Dora has 12 apples. Emil has 3 apples. Fay has 4. How many apples do they have?"
+    docs = [(1, FILLER + item), (2, FILLER + changed), (3, changed), (4, "Question:\n" + changed), (5, item.lower()), (6, FILLER)]
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id: r.share for r in found.collect()} == dict.fromkeys(range(1, 6), 1.0)
+
+
 def test_equals_a_plain_search_on_texts_without_slots(spark):
     words = lambda t: re.findall(r"[a-z]+", (t or "").lower())
     item = words(ITEMS[1][1])

@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 from tidemark.llm.storage import sized, stored
 
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
+# Stands before a capitalised word that begins a sentence, line or text: a name, or a plain word.
+OPENING = "\x04"
+# Frequent first words of sentences, which are no names.
+OPENERS = (
+    "A An And Another Are As At Before After Because Both But By Calculate Can Compute Could Describe Determine Did Do Does Each Every Evaluate "
+    "Explain Find For From Give Given Has Have He Her Here His How However If In Is It Its Last Let List Many Most My Name Next No Not Now Of On "
+    "One Or Our Prove She Should Show Simplify So Solve Some State Suppose That The Their Then There These They This Those To Today Two Was We "
+    "Were What When Where Which While Who Whose Why Will With Would Write Yesterday You Your"
+).split()
 # Units that may follow a number.
 UNITS = (
     "km kilometers kilometres kilometer kilometre m meters metres meter metre cm mm miles mile feet foot inches inch yards yard "
@@ -25,6 +34,7 @@ UNITS = (
 # What turns a text into marked words, in this order; a mark stands before the value that it types.
 MARKS = (
     (r"(?<=[\p{Ll},] )\p{Lu}[\p{L}'’]+", f"{NAME}$0"),
+    (r"(?=\p{Lu}\p{Ll})(?<=(?:^|\s)\p{Punct}{0,3})(?!(?:" + "|".join(OPENERS) + r")\b)\p{Lu}\p{Ll}[\p{L}'’]*", f"{OPENING}$0"),
     (r"(?<=[0-9] ?)(?:" + "|".join(UNITS) + r")\b", f" {UNIT}$0"),
     (r"[0-9]+(?:[.,:/][0-9]+)*", f"{NUMBER}$0"),
     (r"\p{Punct}+(?=\s|$)|(?<=\s|^)\p{Punct}+", ""),
@@ -32,14 +42,19 @@ MARKS = (
 
 
 def marked_words(text: Column) -> Column:
-    """The lower-case words of ``text``; names, numbers and units carry a mark."""
+    """The lower-case words of ``text``; names, numbers, units and what may be a name carry a mark."""
     for pattern, by in MARKS:
         text = F.regexp_replace(text, pattern, by)
     return F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
 
 
 def _is_slot(word: Column) -> Column:
-    return word < F.lit("\x04")
+    return word < F.lit(OPENING)
+
+
+def _opened(words: Column, mark: str) -> Column:
+    """``words`` with ``mark`` in place of ``OPENING``."""
+    return F.transform(words, lambda w: F.when(w.startswith(OPENING), F.concat(F.lit(mark), F.substring(w, 2, 1 << 30))).otherwise(w))
 
 
 def _windows(words: Column, width: int) -> Column:
@@ -59,11 +74,15 @@ def benchmark_matches(
     """Documents that hold at least ``share`` of a benchmark item's ``width``-word template windows.
 
     Windows with fewer than ``literals`` plain words say too little and do not
-    count.  Items without a window that counts match nothing, as do null or
+    count.  A capitalised word at the start of a sentence is tried as a name and as a
+    plain word, for the whole item, and the better share counts.  Items without a window that counts match nothing, as do null or
     blank texts.  Returns one row per pair: ``id_col``, ``item_id`` and
     ``share``.  Rows that repeat an id count as one document; null ids are left out.
     """
-    items = benchmark.where("item_id is not null").select("item_id", F.explode(F.array(marked_words(F.col("text")))).alias("item_words"))
+    items = benchmark.where("item_id is not null").select("item_id", F.explode(F.array(marked_words(F.col("text")))).alias("words"))
+    # One reading takes opening words as plain ones, the other as names.
+    items = items.select("item_id", F.posexplode(F.array_distinct(F.array(_opened(F.col("words"), ""), _opened(F.col("words"), NAME)))).alias("reading", "item_words"))
+    items = items.select(F.struct("item_id", "reading").alias("item_id"), "item_words")
     plain = F.size(F.filter(F.slice("item_words", F.col("item_at") + 1, width), lambda w: ~_is_slot(w)))
     wanted = stored(
         items.select("item_id", "item_words", F.posexplode(_windows(F.col("item_words"), width)).alias("item_at", "key"))
@@ -72,7 +91,10 @@ def benchmark_matches(
         "benchmark-windows",
     )
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.explode(F.array(marked_words(F.col(text_col)))).alias("words"))
-    found = texts.select("id", F.posexplode(_windows(F.col("words"), width)).alias("at", "key"))
+    plain_keys, name_keys = (_windows(_opened(F.col("words"), mark), width) for mark in ("", NAME))
+    keys = F.zip_with(plain_keys, name_keys, lambda a, b: F.when(a == b, F.array(a)).otherwise(F.array(a, b)))
+    found = texts.select("id", F.posexplode(keys).alias("at", "keys")).select("id", "at", F.explode("keys").alias("key"))
+    texts = texts.select("id", _opened(F.col("words"), NAME).alias("words"))
     hits = stored(found.join(sized(wanted.drop("item_slots")), "key").select("id", "item_id", "at", "item_at"), "benchmark-hits")
     total = wanted.groupBy("item_id").agg(F.countDistinct("item_at").alias("total"))
     enough = F.countDistinct("item_at") / F.first("total") >= share
@@ -96,6 +118,8 @@ def benchmark_matches(
         .groupBy("id", "item_id")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).alias("n"))
         .join(sized(total), "item_id")
-        .select(F.col("id").alias(id_col), "item_id", (F.col("n") / F.col("total")).alias("share"))
+        .groupBy("id", F.col("item_id.item_id").alias("item"))
+        .agg(F.max(F.col("n") / F.col("total")).alias("share"))
         .where(F.col("share") >= share)
+        .select(F.col("id").alias(id_col), F.col("item").alias("item_id"), "share")
     )
