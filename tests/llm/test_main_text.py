@@ -24,6 +24,11 @@ MENU = "<nav><ul><li><a href='/a'>Home</a></li><li><a href='/b'>News of the day<
         (f"<article><p>{LONG}</p><p>Cut off &am", f"{LONG}\nCut off &am"),
         (f"<article><p>{LONG}</p><p>Cut off <a hre", f"{LONG}\nCut off"),
         ("<article><p>3 < 4 and 5 > 4</p></article>", "3 < 4 and 5 > 4"),
+        (f"<div class='content has-sidebar'><p>{LONG}</p></div>", LONG),
+        (f"<article class='post category-social'><p>{LONG}</p></article>", LONG),
+        (f"<main class='no-comments'><p>{LONG}</p></main>", LONG),
+        (f"<div class='sidebar layout'><article><p>{LONG}</p></article></div>", LONG),
+        (f"<div><p>{LONG}</p></div><div class='comments'><article><p>{OTHER}</p></article></div>", LONG),
     ],
 )
 def test_pages(page, text):

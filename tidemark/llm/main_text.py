@@ -45,6 +45,8 @@ STOP_WORDS = frozenset(
     "als auch auf das dem den der des die ein eine für ist mit nicht sich sie und von werden wie zu "
     "al como con del el es está los las más no para pero por su una y".split()
 )
+# A class word that begins with one of these tells of the page or its subject, not of the element.
+MODIFIERS = frozenset("has no with without category tag".split())
 SHORT, DENSE, LINKED = 70, 0.2, 0.5
 
 
@@ -55,14 +57,17 @@ class Block:
     barred: bool = False
     listed: bool = False
     article: int = 0
+    spare: bool = False
     text: str = ""
 
 
 def _is_named_aside(attributes: str) -> bool:
-    return any(
-        not NAMES.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(found)).lower()))
-        for found in NAMED.findall(attributes)
-    )
+    for found in NAMED.findall(attributes):
+        for word in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(found)).lower().split():
+            parts = re.split(r"[^a-z]+", word)
+            if parts[0] not in MODIFIERS and not NAMES.isdisjoint(parts):
+                return True
+    return False
 
 
 def _blocks(page: str) -> list[Block]:
@@ -89,17 +94,22 @@ def _blocks(page: str) -> list[Block]:
             continue
         if name not in LOOSE:
             if not closing:
-                inside = bool(open_) and open_[-1][2]
-                main = name in ("article", "main") and not _is_named_aside(tag[3])
-                articles += main and not inside
-                barred = name in BOILERPLATE or (name == "header" and not inside) or (name != "body" and _is_named_aside(tag[3]))
-                open_.append((name, barred or bool(open_) and open_[-1][1], articles if main and not inside else inside))
+                # Barred by its kind, barred by a name, in which article, and whether that article lies in something barred by a name.
+                hard, named, inside, spare = open_[-1][1:] if open_ else (False, False, 0, False)
+                aside = name != "body" and _is_named_aside(tag[3])
+                hard = hard or name in BOILERPLATE or (name == "header" and not inside)
+                if name in ("article", "main") and not inside:
+                    articles += 1
+                    inside, spare, named = articles, name == "article" and (named or aside), False
+                else:
+                    named = named or aside
+                open_.append((name, hard, named, inside, spare))
             elif any(x[0] == name for x in open_):
                 while open_.pop()[0] != name:
                     pass
         link = 0
-        barred, inside = open_[-1][1:] if open_ else (False, 0)
-        blocks.append(Block(barred=barred, listed=name == "li" and not closing, article=int(inside)))
+        hard, named, inside, spare = open_[-1][1:] if open_ else (False, False, 0, False)
+        blocks.append(Block(barred=hard or named, listed=name == "li" and not closing, article=inside, spare=spare))
     add(re.sub(r"<[a-zA-Z/!?]?[^<]*$", "", page[at:]))
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.pieces)).split())
@@ -119,8 +129,15 @@ def _label(block: Block) -> bool | None:
 
 
 def main_text(page: str | None) -> str:
-    """The blocks of a page's article, one per line; empty if there are none."""
+    """The blocks of a page's article, one per line; empty if there are none.
+
+    An article in an element that is named like an aside counts if the page has no other text.
+    """
     blocks = [b for b in _blocks(page or "") if not b.barred]
+    return _chosen([b for b in blocks if not b.spare]) or _chosen([b for b in blocks if b.spare])
+
+
+def _chosen(blocks: list[Block]) -> str:
     if any(b.article for b in blocks):
         blocks = [b for b in blocks if b.article]
     labels = [_label(b) for b in blocks]
