@@ -38,16 +38,25 @@ NAMES = frozenset(
     "disclaimer disqus footer login menu modal nav navbar navigation newsletter notice notices outbrain pager pagination popup promo promoted "
     "recommended related replies search share sharing sidebar signup skip social sponsor sponsored subscribe taboola toolbar widget".split()
 )
-# Frequent words of English, French, German and Spanish.
+# Frequent words of the languages that can be told apart.
 STOP_WORDS = frozenset(
     "a an and are as at be by for from has he in is it of on or that the this to was were will with "
     "au aux avec dans de des du elle en est et il je la le les ne pas pour que qui se sur un une "
     "als auch auf das dem den der des die ein eine für ist mit nicht sich sie und von werden wie zu "
-    "al como con del el es está los las más no para pero por su una y".split()
+    "al como con del el es está los las más no para pero por su una y "
+    "amb els les més per què són uma um não os as com mais dos da do ao foi il lo gli che di non per sono della è și în este nu cu din pentru "
+    "het een van niet zijn voor met op te och att det som på är inte för med av jeg ikke til har på af og ek þ í að og er sem ekki agus "
+    "dhe i w na z się nie jest to że do jak o od po za a v se je že s k ve si na so ne sa da su u od "
+    "и в не на что с по это как к из за от для он у о же і та що до є й се са от да е че во дека "
+    "és hogy nem egy az ja on ei että se oli ovat ega see ka bir ve bu için ile da de ne və bilən və bu ilə va bilan uchun "
+    "мен және бұл бир жана менен "
+    "के का की में है और से को एक यह এই ও এবং একটি থেকে અને છે એક માં ਦੇ ਦੀ ਹੈ ਅਤੇ ਵਿੱਚ र को मा छ आणि आहे و کے کی میں ہے اور سے".split()
 )
 # A class word that begins with one of these tells of the page or its subject, not of the element.
 MODIFIERS = frozenset("has no with without category tag".split())
 SHORT, DENSE, LINKED = 70, 0.2, 0.5
+# A page with a smaller share of stop words is in a language without any here.
+KNOWN = 0.05
 
 
 @dataclass
@@ -116,14 +125,20 @@ def _blocks(page: str) -> list[Block]:
     return [b for b in blocks if b.text]
 
 
-def _label(block: Block) -> bool | None:
-    """Whether a block is content, from its links, length and stop words; None if they do not tell."""
+def _stop_words(block: Block) -> tuple[int, int]:
+    """How many words of a block are stop words, and how many words it has."""
+    words = block.text.lower().split()
+    return sum(w in STOP_WORDS for w in words), len(words)
+
+
+def _label(block: Block, known: bool) -> bool | None:
+    """Whether a block is content, from its links, length and, in a ``known`` language, stop words; None if they do not tell."""
     if block.linked > LINKED * len(block.text.replace(" ", "")):
         return None if block.article and not block.listed else False
     if len(block.text) < SHORT:
         return None
-    words = block.text.lower().split()
-    if sum(w in STOP_WORDS for w in words) >= DENSE * len(words):
+    stops, words = _stop_words(block)
+    if not known or stops >= DENSE * words:
         return True
     return None if block.article else False
 
@@ -140,7 +155,8 @@ def main_text(page: str | None) -> str:
 def _chosen(blocks: list[Block]) -> str:
     if any(b.article for b in blocks):
         blocks = [b for b in blocks if b.article]
-    labels = [_label(b) for b in blocks]
+    stops, words = map(sum, zip(*map(_stop_words, blocks), strict=True)) if blocks else (0, 0)
+    labels = [_label(b, stops >= KNOWN * words) for b in blocks]
     before, after, last = [], [], None
     for label in labels:
         last = last if label is None else label
@@ -152,7 +168,7 @@ def _chosen(blocks: list[Block]) -> str:
     kept = []
     for block, label, a, b in zip(blocks, labels, before, reversed(after), strict=True):
         near = {a, b} - {None}
-        if label or (label is None and (True in near or bool(block.article) and not near)):
+        if label or (label is None and (True in near or bool(block.article))):
             kept.append(block.text)
     return "\n".join(kept)
 
