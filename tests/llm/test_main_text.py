@@ -24,6 +24,9 @@ MENU = "<nav><ul><li><a href='/a'>Home</a></li><li><a href='/b'>News of the day<
         (f"<article><p>{LONG}</p><p>Cut off &am", f"{LONG}\nCut off &am"),
         (f"<article><p>{LONG}</p><p>Cut off <a hre", f"{LONG}\nCut off"),
         ("<article><p>3 < 4 and 5 > 4</p></article>", "3 < 4 and 5 > 4"),
+        (f"<html><head><title>T</title><meta charset='utf-8'><body><p>{LONG}</p>", LONG),
+        (f"<head><title>1 < 2 <b</title></head><p>{LONG}</p>", LONG),
+        (f"<head><title>T<body><svg><p>{LONG}</p>", LONG),
         ("<div><p>" + "这是一个关于城市历史的长段落，" * 8 + "</p></div>", "这是一个关于城市历史的长段落，" * 8),
         ("<article><ul><li><a href='/a'>Link</a></li></ul><p>Short one</p><p>Short two</p></article>", "Short one\nShort two"),
         (f"<div class='content has-sidebar'><p>{LONG}</p></div>", LONG),

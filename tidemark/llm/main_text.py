@@ -21,7 +21,8 @@ from tidemark.session import ship_package
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+|[^>]*)>|<[a-zA-Z/!?][^>]*(?:>|$)""")
 HIDDEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|template|noscript|svg|iframe|textarea|select|object|math|head|title)\b[^>]*>.*?(?:</\1\s*>|$)", re.I | re.S
+    r"<!--.*?(?:-->|$)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)|<title\b[^>]*>(?:(?:(?!<(?:/head|body|title)\b).)*?</title\s*>|[^<]*)"
+    r"|<(template|noscript|svg|iframe|textarea|select|object|math)\b[^>]*>.*?</\2\s*>", re.I | re.S
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements that end a run of text.
