@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import benchmark_matches
-from tidemark.llm.language_id import UNKNOWN, fit_languages, predicted_languages
+from tidemark.llm.language_id import fit_languages, with_languages
 from tidemark.llm.mixing import mixed
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.storage import new_folder, sized, stored
@@ -20,10 +20,12 @@ from tidemark.sources.tables import load_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; fill in missing languages."""
-    found = predicted_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
-    found = stored(found.select("doc_id", F.col("lang_pred").alias("found_lang")).distinct(), "languages")
-    return docs.join(sized(found), "doc_id").withColumn("lang", F.coalesce("lang", "found_lang")).select(*docs.columns)
+    """Drop documents whose text is null or has no letter; fill in missing languages.
+
+    Without any document of a known language, missing ones become ``und``.
+    """
+    found = with_languages(docs, fit_languages(docs)).where(F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

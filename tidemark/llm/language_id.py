@@ -137,6 +137,20 @@ def predicted_languages(docs: DataFrame, model: LanguageModel, id_col: str = "do
     return docs.select(id_col, text_col).mapInArrow(_predictor(shared), f"{id_col} {dict(docs.dtypes)[id_col]}, lang_pred string, score double")
 
 
+def with_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """All rows and columns of ``docs``, and ``lang_pred``; ids play no part."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    frame = docs.select("*", F.col(text_col).cast("string").alias("lang_pred"))
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([language_of(shared.value, text.as_py())[0] for text in batch.column(batch.num_columns - 1)], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], names=batch.schema.names)
+
+    return frame.mapInArrow(predict, frame.schema)
+
+
 def _predictor(shared) -> Callable:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
