@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm.chats import chat_texts
 from tidemark.llm.decontamination import benchmark_matches
@@ -13,6 +14,7 @@ from tidemark.llm.line_windows import without_repeated_passages
 from tidemark.llm.main_text import main_texts
 from tidemark.llm.mixing import mixed
 from tidemark.llm.near_duplicates import near_duplicates
+from tidemark.llm.pieces import piece_ids, piece_texts
 from tidemark.llm.storage import new_folder
 from tidemark.llm.token_store import token_checksums, write_token_store
 from tidemark.sources.tables import load_table
@@ -71,3 +73,11 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every document, and whether it stays after cleaning by line."""
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost"]
     return clean_lines(load_table(spark, data_dir, "documents")).select(*columns)
+
+
+def piece_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's sentencepiece ids, and the digest of the text they decode to."""
+    encoded = piece_texts(piece_ids(load_table(spark, data_dir, "documents")))
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    digests = F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), *digests)
