@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.chats import chat_texts
 from tidemark.llm.decontamination import benchmark_matches
+from tidemark.llm.fill_in_middle import fill_in_middle
 from tidemark.llm.language_id import fit_languages, is_held_out, predicted_languages
+from tidemark.llm.lexical_search import ranked_documents
 from tidemark.llm.licences import licence_matches
 from tidemark.llm.line_quality import clean_lines
 from tidemark.llm.line_windows import without_repeated_passages
@@ -16,6 +18,7 @@ from tidemark.llm.mixing import mixed
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.pieces import piece_ids, piece_texts
 from tidemark.llm.storage import new_folder
+from tidemark.llm.text_frames import write_text_frames
 from tidemark.llm.token_store import token_checksums, write_token_store
 from tidemark.sources.tables import load_table
 
@@ -81,3 +84,15 @@ def piece_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
     digests = F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), *digests)
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of the output and the rebuilt text."""
+    path = new_folder(spark, "texts")
+    write_text_frames(load_table(spark, data_dir, "documents"), path)
+    return fill_in_middle(spark.read.parquet(path)).drop("frames", "ends")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling terms with each benchmark item."""
+    return ranked_documents(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
