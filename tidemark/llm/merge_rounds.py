@@ -153,8 +153,8 @@ class PieceModel:
         apart = self.joined.get(chars[:-1], chars[1:], missing=0) == 0
         apart[ends[ends < len(chars)][:] - 1] = True
         last = np.append(apart, True)
-        word = np.cumsum(last) - last
-        place = np.arange(len(chars))
+        word = np.cumsum(last, dtype=np.int32) - last.astype(np.int32)
+        place = np.arange(len(chars), dtype=np.int32)
         best = np.full(len(chars), NONE, np.int32)
         inner = np.flatnonzero(~last)
         best[inner] = self.pairs.get(symbols[inner], symbols[inner + 1], missing=NONE)

@@ -38,10 +38,10 @@ class PieceEncoder:
         return np.array(self.model.run_ids[-1] * full + self.model.run_ids[rest], "<i4").tobytes()
 
     def _learn(self, texts: list[list[str]]) -> None:
-        new = list({w for words in texts for w in words if w and w not in self.words})
+        new = [w for w in set().union(*texts) if w and w not in self.words]
         if len(self.words) + len(new) > CACHED_WORDS:
             self.words.clear()
-            new = list({w for words in texts for w in words if w})
+            new = list(set().union(*texts) - {""})
         ids, ends = self.model.encode_words([SPACE + w for w in new])
         raw, start = ids.astype("<i4").tobytes(), 0
         for word, end in zip(new, (ends * 4).tolist(), strict=True):
@@ -126,6 +126,6 @@ def piece_texts(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model.value)
         for batch in batches:
-            yield pa.array((processor.decode(ids.values.to_pylist()) if len(ids.values) else "" for ids in batch), pa.string())
+            yield pa.array((processor.decode(ids.values.to_numpy().tolist()) for ids in batch), pa.string())
 
     return encoded.withColumn("text", decode("ids"))
