@@ -14,12 +14,15 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tidemark.functions import text as TX
 from tidemark.operators import text_features as TF
+from tidemark.operators.top_matches import sparse_vectors, top_matches
 from tidemark.plans.common import output_dir
 from tidemark.session import materialize
-from tidemark.sources.sinks import write_table
-from tidemark.sources.tables import load_table
+from tidemark.sources.keyed_json import read_keyed_json
+from tidemark.sources.sinks import overwrite_table, write_table
+from tidemark.sources.tables import read_parquet
 
 APP_KEYS = ["id_vaga", "pos"]
+VOCABULARY = "term string, total bigint, df bigint, idf double, index int"
 
 
 def _struct(*names):
@@ -332,6 +335,40 @@ def pair_cosine(spark: SparkSession, data_dir: str, max_features: int = 500, out
     return scores.withColumnRenamed("cosine", "match_cv_atividade")
 
 
+def kept_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The vocabulary that ``pair_cosine`` fitted and kept; it is fitted now if there is none yet."""
+    path = output_dir(spark, data_dir, "cosine_vocabulary", out_dir)
+    kept = read_parquet(spark, path, VOCABULARY, missing_ok=True)
+    if kept.isEmpty():
+        pair_cosine(spark, data_dir, out_dir=out_dir)
+        kept = read_parquet(spark, path, VOCABULARY)
+    return kept
+
+
+def recommend(pros: DataFrame, job: DataFrame, cand: DataFrame, vocab: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` applicants for each job whose CVs fit its activities best and who have not applied to it.
+
+    Texts are compared in the space of ``vocab`` (term, idf, index); nothing is
+    refitted.  Pairs that share no term are never recommended.
+    """
+    def vectors(table: DataFrame, key: str, text) -> DataFrame:
+        clean = table.select(key, TX.clean_text(text).alias("text")).where("text <> 'vazio'")
+        weights = TF.tfidf_weights(TF.term_counts(clean, [key], "text"), vocab, [key])
+        return sparse_vectors(weights.join(F.broadcast(vocab.select("term", "index")), "term"), key)
+
+    applied = explode_applications(pros).select(F.col("codigo").alias("applicant_id"), "id_vaga").distinct()
+    barred = applied.groupBy("applicant_id").agg(F.collect_list("id_vaga").alias("barred"))
+    cvs = vectors(cand, "applicant_id", "cv_pt").join(barred, "applicant_id", "left")
+    size = vocab.agg(F.max("index")).first()[0]
+    return top_matches(vectors(job, "job_id", "perfil_vaga.principais_atividades"), cvs, (size or 0) + 1, top, "job_id", "applicant_id")
+
+
+def candidate_recommendation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten applicants for every job who have not applied to it."""
+    vocab = kept_vocabulary(spark, data_dir, out_dir)
+    return recommend(prospects(spark, data_dir), jobs(spark, data_dir), applicants(spark, data_dir), vocab)
+
+
 def tfidf_vectors(spark: SparkSession, data_dir: str, max_features: int = 100, out_dir: str | None = None) -> DataFrame:
     """Unit-length TF-IDF weights of each job's title, activities and competences over a 100-term vocabulary."""
     j = jobs(spark, data_dir)
@@ -343,3 +380,52 @@ def tfidf_vectors(spark: SparkSession, data_dir: str, max_features: int = 100, o
     vocab = TF.fit_vocabulary(tf, docs.count(), max_features)
     write_table(vocab, output_dir(spark, data_dir, "job_vocabulary", out_dir))
     return TF.tfidf_weights(tf, vocab, ["job_id"]).where(F.col("weight") != 0)
+
+
+def funnel(apps: DataFrame) -> DataFrame:
+    """Applications, people and outcomes per client and recruiter, per client, and over all.
+
+    ``apps`` has ``cliente``, ``recrutador``, ``id_candidato`` and the label
+    ``contratado``.  Each person counts once in each group.  One pass over the
+    applications feeds all three levels.
+    """
+    named = apps.select(TX.clean_text("cliente").alias("client"), TX.clean_text("recrutador").alias("recruiter"), "id_candidato", "contratado")
+    hired, rejected = F.count_if(F.col("contratado") == 1), F.count_if(F.col("contratado") == 0)
+    level = F.when(F.grouping_id() == 0, "recruiter").when(F.grouping_id() == 1, "client").otherwise("all")
+    levels = named.groupingSets([["client", "recruiter"], ["client"], []], "client", "recruiter").agg(
+        level.alias("level"),
+        F.count(F.lit(1)).alias("n_applications"),
+        F.count_distinct("id_candidato").alias("n_applicants"),
+        hired.alias("n_hired"),
+        rejected.alias("n_rejected"),
+        F.count_if(F.col("contratado").isNull()).alias("n_pending"),
+    )
+    decided = F.col("n_hired") + F.col("n_rejected")
+    counts = ["n_applications", "n_applicants", "n_hired", "n_rejected", "n_pending"]
+    return levels.select("level", "client", "recruiter", *counts, F.when(decided > 0, F.col("n_hired") / decided).alias("hire_rate"))
+
+
+def hiring_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hiring funnel per client and recruiter, with subtotals."""
+    return funnel(labelled(consolidated(spark, data_dir)))
+
+
+EXPORTS = {"applicant": ("applicant_id", APPLICANT_SCHEMA), "job": ("job_id", JOB_SCHEMA), "prospect": ("job_id", PROSPECT_SCHEMA)}
+
+
+def load_keyed_exports(spark: SparkSession, paths: dict[str, str], out_dir: str) -> DataFrame:
+    """Load hiring exports, each one JSON object keyed by id, into one typed table each below ``out_dir``.
+
+    ``paths`` maps 'applicant', 'job' or 'prospect' to its file or folder.
+    Returns every member as ``entity``, ``id`` and ``record``, the stored row
+    as JSON text without its null fields.
+    """
+    loaded = None
+    for entity, path in paths.items():
+        key, schema = EXPORTS[entity]
+        fields = StructType([f for f in schema.fields if f.name != key])
+        table = overwrite_table(read_keyed_json(spark, path, fields, key), f"{out_dir}/{entity}")
+        record = F.to_json(F.struct(*[F.col(f"`{f.name}`") for f in fields]))
+        members = table.select(F.lit(entity).alias("entity"), F.col(key).alias("id"), record.alias("record"))
+        loaded = members if loaded is None else loaded.unionByName(members)
+    return loaded

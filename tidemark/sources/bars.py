@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.delimited import read_delimited
+
 BAR_COLUMNS = ["file_name", "ticker", "interval", "bar_time", "open", "high", "low", "close", "volume"]
 FEATURES = ["open", "high", "low", "close", "volume"]
 
@@ -36,3 +38,21 @@ def merge_downloads(bars: DataFrame) -> DataFrame:
         F.max_by(F.struct(*[F.col(c) for c in FEATURES]), F.struct("_dl", "file_name")).alias("b")
     )
     return best.select("ticker", "interval", "bar_time", *[F.col(f"b.{c}").alias(c) for c in FEATURES])
+
+
+FILE_SCHEMA = "bar_time timestamp_ntz, open double, high double, low double, close double, volume bigint"
+
+
+def read_bar_files(spark: SparkSession, path: str, separators: dict[str, str], schema: str = FILE_SCHEMA) -> DataFrame:
+    """All bars of the downloaded files at ``path``, with the ticker, interval and download date of their names.
+
+    ``separators`` maps each interval to read to the separator of its files.
+    Overlapping downloads all stay.
+    """
+    bars = None
+    for interval, sep in separators.items():
+        part = read_delimited(spark, path, schema, sep, f"*_{interval}_*")
+        bars = part if bars is None else bars.unionByName(part)
+    name = F.split("file_name", "_")
+    columns = [c for c in bars.columns if c != "file_name"]
+    return bars.select("file_name", name[0].alias("ticker"), name[1].alias("interval"), download_date().alias("download_date"), *columns)
