@@ -8,11 +8,13 @@ collection, so ``m * m`` tables cost the minhashes of ``2 * m`` bands.
    byte per minhash.  Documents with equal sets become one class.
 2. Classes that share a table key are compared by sketch; those that may be
    similar enough form clusters.
+   A cluster's first document stands for it there.
 3. Within each cluster the full shingle sets are compared, and the confirmed
    links are contracted to components.
 
-Groups are compared in blocks of bounded size: a group of ``n`` blocks becomes
-``n * (n + 1) / 2`` independent pieces.  A piece reports only enough links to
+Groups are compared in blocks of bounded size.  In a large group, members that
+are similar enough to its central one are linked by that alone, and only the
+others are compared with all members.  A piece reports only enough links to
 connect what it found connected, never all pairs.
 """
 
@@ -33,7 +35,7 @@ from tidemark.session import ship_package
 
 BAND_ROWS = 3
 MISS = 1e-5
-BLOCK_NODES = 512
+BLOCK_NODES = 1024
 BLOCK_SHINGLES = 1_000_000
 SIGNATURE = "id long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>, sketch binary"
 LINKS = "a long, b long"
@@ -64,7 +66,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     )
     clusters = stored(connected_components(_candidate_links(firsts, percent / 100)), "clusters")
     members = clusters.union(clusters.select("component", "component")).distinct().toDF("id", "grp")
-    links = _confirmed_links(texts, stored(members), percent, width)
+    links = _confirmed_links(texts, stored(members), firsts.select("id", "left"), percent, width)
     roots = connected_components(links).toDF("first", "root")
     return (
         signed.select("id", "n_shingles", "set_a", "set_b")
@@ -135,27 +137,51 @@ def _candidate_links(firsts: DataFrame, threshold: float) -> DataFrame:
         "tables",
     )
     # One table joins most of what belongs together.  Then one member stands for its whole cluster in a few more
-    # tables.  All members are only compared in the buckets that still hold several clusters.
-    sketches = firsts.select("id", "sketch")
-    links = stored(_sketch_links(tables.where("first").withColumn("label", F.col("id")), sketches, threshold), "first-links")
-    others = _labelled(tables.where("early and not first"), links).groupBy("key", "label").agg(F.min("id").alias("id"))
-    links = stored(links.union(_sketch_links(others, sketches, threshold)), "early-links")
-    return links.union(_sketch_links(_labelled(tables.where("not first"), links), sketches, threshold))
+    # tables, and last in all of them, with room for how far the members in a bucket are from it.
+    sketches, exact = firsts.select("id", "sketch"), F.lit(0).alias("reach")
+    links = stored(_sketch_links(tables.where("first").select("key", "id", F.col("id").alias("label"), exact), sketches, threshold), "first-links")
+    early = _labelled(tables.where("early and not first"), _clusters(links)).groupBy("key", "label").agg(F.min("id").alias("id"), exact)
+    links = stored(links.union(_sketch_links(early, sketches, threshold)), "early-links")
+    clusters = _clusters(links)
+    reach = stored(_distances(clusters, sketches), "distances")
+    late = _labelled(tables.where("not first"), clusters).join(sized(reach), "id", "left")
+    late = late.groupBy("key", "label").agg(F.coalesce(F.max("distance"), F.lit(0)).alias("reach"), F.first("label").alias("id"))
+    return links.union(_sketch_links(late, sketches, threshold))
 
 
-def _labelled(tables: DataFrame, links: DataFrame) -> DataFrame:
-    """``id``, ``key`` and the cluster that ``links`` put the document in, or its own id."""
-    known = stored(connected_components(links).toDF("id", "cluster"), "known-clusters")
-    return tables.join(sized(known), "id", "left").select("id", "key", F.coalesce("cluster", "id").alias("label"))
+def _clusters(links: DataFrame) -> DataFrame:
+    return stored(connected_components(links).toDF("id", "cluster"), "known-clusters")
+
+
+def _distances(clusters: DataFrame, sketches: DataFrame) -> DataFrame:
+    """In how many places each document's sketch differs from that of its cluster's first document."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in batch.columns[1:])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((one != other).sum(axis=1), pa.int32())], names=["id", "distance"])
+
+    centres = sketches.select(F.col("id").alias("cluster"), F.col("sketch").alias("centre"))
+    return clusters.join(sketches, "id").join(centres, "cluster").select("id", "sketch", "centre").mapInArrow(compare, "id long, distance int")
+
+
+def _labelled(tables: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``id``, ``key`` and the document's cluster, or its own id."""
+    return tables.join(sized(clusters), "id", "left").select("id", "key", F.coalesce("cluster", "id").alias("label"))
 
 
 def _sketch_links(tables: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """Links between labels whose members share a key and have sketches that allow ``threshold``."""
-    # Many keys have the very same members: one of them is enough.
+    """Links between labels that share a key and of which two members may reach ``threshold``.
+
+    ``id`` names the sketch that stands for a label in a bucket, and ``reach``
+    bounds how many places those of the label's members there differ from it.
+    Differing places obey the triangle inequality, so no link is lost.
+    """
+    # Many keys have the very same members: one bucket with the largest reach of each is enough.
     who = F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who")
     full = tables.groupBy("key").agg(F.count("*").alias("n"), who, F.min("label").alias("low"), F.max("label").alias("high"))
-    chosen = full.where("low < high").groupBy("n", "who").agg(F.min("key").alias("key")).select("key")
-    buckets = stored(tables.join(chosen, "key", "left_semi").select("id", "label", F.col("key").alias("grp")), "buckets")
+    several = full.where("low < high").select("key", F.xxhash64("n", "who").alias("grp"))
+    buckets = stored(tables.join(several, "key").groupBy("grp", "id", "label").agg(F.max("reach").alias("reach")), "buckets")
     n_hashes = 2 * bands_for(threshold) * BAND_ROWS
     least = math.floor(n_hashes * threshold - 5 * math.sqrt(n_hashes * threshold * (1 - threshold)))
 
@@ -165,14 +191,15 @@ def _sketch_links(tables: DataFrame, sketches: DataFrame, threshold: float) -> D
             same = np.zeros((piece.num_rows, piece.num_rows), np.uint16)
             for column in sketch.T:
                 same += column[:, None] == column
-            return same >= least
+            reach = piece.column("reach").to_numpy()
+            return same.astype(np.int32) + reach[:, None] + reach >= least
 
         return _spanning(batches, alike)
 
     return _in_blocks(buckets.join(sketches, "id"), F.lit(1)).mapInArrow(link, LINKS)
 
 
-def _confirmed_links(texts: DataFrame, members: DataFrame, percent: int, width: int) -> DataFrame:
+def _confirmed_links(texts: DataFrame, members: DataFrame, keys: DataFrame, percent: int, width: int) -> DataFrame:
     """Links between cluster members whose full shingle sets are similar enough."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,25 +220,55 @@ def _confirmed_links(texts: DataFrame, members: DataFrame, percent: int, width:
 
     sets = texts.join(sized(members), "id").select("id", "grp", "text").mapInArrow(gather, "id long, grp long, shingles array<long>")
     kept = stored(sets.dropDuplicates(["id"]), "shingles")
-    return _in_blocks(kept.withColumn("label", F.col("id")), F.size("shingles")).mapInArrow(confirm, LINKS)
+    central = stored(_linked_to_centre(kept, keys, percent), "central")
+    labelled = kept.join(sized(central), "id", "left").withColumn("label", F.coalesce("centre", "id"))
+    links = _in_blocks(labelled, F.size("shingles"), F.col("centre").isNotNull()).mapInArrow(confirm, LINKS)
+    return links.union(central.select("id", "centre"))
+
+
+def _linked_to_centre(sets: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``centre`` for the members of large groups that are similar enough to their group's central one.
+
+    That is the one whose sub-keys most members have.
+    """
+    large = sets.groupBy("grp").agg(_blocks(F.size("shingles")).alias("blocks")).where("blocks > 1").select("grp")
+    held = stored(sets.join(sized(stored(large)), "grp", "left_semi"), "large-groups")
+    subs = held.select("grp", "id").join(keys, "id").select("grp", "id", F.posexplode("left").alias("i", "sub"))
+    common = subs.groupBy("grp", "i", "sub").agg(F.count("*").alias("n"))
+    scores = subs.join(common, ["grp", "i", "sub"]).groupBy("grp", "id").agg(F.sum("n").alias("n"))
+    chosen = scores.groupBy("grp").agg(F.max_by("id", F.struct("n", "id")).alias("centre"))
+    centres = held.select(F.col("id").alias("centre"), F.col("shingles").alias("middle")).join(chosen, "centre")
+    common = F.size(F.array_intersect("shingles", "middle"))
+    similar = 100 * common >= percent * (F.size("shingles") + F.size("middle") - common)
+    return held.join(centres, "grp").where(similar).select("id", "centre")
+
 
+def _blocks(weight) -> F.Column:
+    """How many blocks of about ``BLOCK_NODES`` members or ``BLOCK_SHINGLES`` weight the rows make."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_NODES), F.ceil(F.sum(weight) / BLOCK_SHINGLES)).cast("long")
 
-def _in_blocks(members: DataFrame, weight) -> DataFrame:
+
+def _in_blocks(members: DataFrame, weight, joined=None) -> DataFrame:
     """Deal each group's members out in pieces so that any two members meet in one, sorted by ``piece``.
 
-    A piece holds two blocks of about ``BLOCK_NODES`` members or ``BLOCK_SHINGLES`` weight.
+    A piece holds two blocks.  Members that are ``joined`` already need not
+    meet each other: they only go to pieces with blocks of the others.
     """
-    sizes = members.groupBy("grp").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_NODES), F.ceil(F.sum(weight) / BLOCK_SHINGLES)).cast("long").alias("blocks")
-    )
-    own = F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("id"), "blocks")).otherwise(F.lit(0).cast("long"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    joined = F.lit(False) if joined is None else joined
+    members = members.withColumn("joined", joined)
+    sizes = members.groupBy("grp", "joined").agg(_blocks(weight).alias("blocks"))
+    sizes = sizes.groupBy("grp").agg(*[F.coalesce(F.max(F.when(F.col("joined") == j, F.col("blocks"))), F.lit(0)).alias(n) for j, n in ((True, "inner"), (False, "outer"))])
+    # Blocks of joined members have the numbers -1, -2, ..., those of the others 0, 1, ...
+    place = F.xxhash64("id")
+    own = F.when(F.col("joined"), -1 - F.pmod(place, F.greatest("inner", F.lit(1)))).otherwise(F.pmod(place, F.greatest("outer", F.lit(1))))
+    first = F.when(F.col("joined"), F.lit(0)).otherwise(-F.col("inner"))
     return (
         members.join(sizes, "grp")
+        .where("outer > 0")
         .withColumn("own", own)
-        .withColumn("other", other)
+        .withColumn("other", F.explode(F.sequence(first, F.col("outer") - 1)))
         .withColumn("piece", F.xxhash64("grp", F.least("own", "other"), F.greatest("own", "other")))
-        .drop("grp", "blocks", "own", "other")
+        .drop("grp", "inner", "outer", "own", "other", "joined")
         .repartition("piece")
         .sortWithinPartitions("piece")
     )
