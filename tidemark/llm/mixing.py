@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import gathered, sized, stored
 
-
 NONE = "(none)"
 DIMENSIONS = ("source", "lang", "topic")
 # Topics by what a text mentions; the first that fits counts.
@@ -57,34 +56,48 @@ def raked_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: fl
     return cells
 
 
+def chances(ratios: DataFrame, keep: float) -> DataFrame:
+    """``ratios`` with ``mix_probability``, in proportion to weight per token, so that ``keep`` of all tokens is expected.
+
+    No probability exceeds 1: where a rare cell would need more, the others
+    make up for it, so that it does not thin them.
+    """
+    ratios = stored(ratios.withColumn("ratio", F.col("weight") / F.col("tokens")))
+    budget = ratios.agg((keep * F.sum("tokens")).alias("budget"))
+    # With the cells of the highest ratios taken whole, this scale would use up the budget.  It is never too high,
+    # and right for the right number of them.
+    order = Window.orderBy(F.desc("ratio"), *DIMENSIONS)
+    whole = F.coalesce(F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
+    scales = ratios.where("weight > 0").select("tokens", whole.alias("whole"), rest.alias("rest")).join(F.broadcast(budget))
+    scale = scales.agg(F.max((F.col("budget") - F.col("whole")) / F.col("rest")).alias("scale"))
+    return ratios.join(F.broadcast(scale)).select(*DIMENSIONS, F.least(F.lit(1.0), F.col("scale") * F.col("ratio")).alias("mix_probability"))
+
+
 def mixed(
-    docs: DataFrame, power: float = 0.9, targets: dict[str, DataFrame] | None = None, seed: int = 0,
+    docs: DataFrame, power: float = 0.9, targets: dict[str, DataFrame] | None = None, keep: float = 0.8, seed: int = 0,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Sample documents so that expected tokens meet target shares of ``source``, ``lang`` and topic.
 
-    Tokens are estimated as a quarter of a text's UTF-8 bytes, 1 at least.
-    ``targets`` maps dimensions to tables of ``value`` and ``share``; the default
-    raises present shares to ``power``, which lifts rare values.  A document's
-    probability is its cell's weight per token, scaled so that the largest is 1; the
-    choice depends only on ``id_col`` and ``seed``.  Nulls of a dimension are the value
-    ``(none)``.  Returns the chosen rows with all their columns, and ``mix_topic`` and
-    ``mix_probability``.
+    The topic is the column ``topic`` if there is one, else follows from what a
+    text mentions.  Tokens are estimated as a quarter of a text's UTF-8 bytes, 1
+    at least.  ``targets`` maps dimensions to tables of ``value`` and ``share``;
+    the default raises present shares to ``power``, which lifts rare values.
+    About ``keep`` of all tokens stays.  A cell that is too small for its target
+    is kept whole.  The choice depends only on ``id_col`` and ``seed``.  Nulls of a
+    dimension are the value ``(none)``.  Returns the chosen rows with all their
+    columns, and ``mix_topic`` and ``mix_probability`` in place of any of those names.
     """
-    key = {"source": F.coalesce("source", F.lit(NONE)), "lang": F.coalesce("lang", F.lit(NONE)), "topic": F.coalesce(topic_of(F.col(text_col)), F.lit("general"))}
+    topic = F.coalesce("topic", F.lit(NONE)) if "topic" in docs.columns else F.coalesce(topic_of(F.col(text_col)), F.lit("general"))
+    key = {"source": F.coalesce("source", F.lit(NONE)), "lang": F.coalesce("lang", F.lit(NONE)), "topic": topic}
     tokens = F.greatest(F.ceil(F.coalesce(F.octet_length(text_col), F.lit(0)) / 4), F.lit(1))
     cells = docs.select(*(c.alias(d) for d, c in key.items()), tokens.alias("tokens")).groupBy(*DIMENSIONS)
     cells = gathered(stored(cells.agg(F.sum("tokens").alias("tokens"))))
     targets = targets or {d: damped_targets(cells, d, power) for d in DIMENSIONS}
-    ratios = raked_weights(cells, targets).withColumn("ratio", F.col("weight") / F.col("tokens"))
-    most = ratios.agg(F.max("ratio").alias("most"))
-    chances = ratios.join(F.broadcast(most)).select(
-        *(F.col(d).alias(f"mix_{d}") for d in DIMENSIONS), (F.col("ratio") / F.col("most")).alias("mix_probability")
-    )
+    found = stored(chances(raked_weights(cells, targets), keep))
+    found = found.select(F.struct(*DIMENSIONS).alias("cell"), "mix_probability")
     place = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 52)) / (1 << 52)
-    return (
-        docs.withColumns({f"mix_{d}": c for d, c in key.items()})
-        .join(sized(stored(chances)), [f"mix_{d}" for d in DIMENSIONS])
-        .where(place < F.col("mix_probability"))
-        .select(*docs.columns, "mix_topic", "mix_probability")
-    )
+    rows = docs.select(F.struct(*(c.alias(d) for d, c in key.items())).alias("cell"), F.struct(*docs.columns).alias("row"), place.alias("place"))
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("mix_topic", "mix_probability")]
+    return rows.join(sized(found), "cell").where("place < mix_probability").select(*own, F.col("cell.topic").alias("mix_topic"), "mix_probability")
