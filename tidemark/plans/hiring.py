@@ -181,9 +181,9 @@ def job_keywords_table(job: DataFrame, n: int = 20) -> DataFrame:
     return TF.top_keywords(docs, "job_id", "_doc", TX.portuguese_stopwords(), n)
 
 
-def _missing_job_keywords(spark: SparkSession) -> list[str]:
-    """Keywords of a job with both texts missing (both clean to 'vazio')."""
-    return ["vazio"]
+def known_keywords(name: str) -> F.Column:
+    """A job's keywords; an unknown job has those of missing texts, which clean to 'vazio'."""
+    return F.coalesce(name, F.array(F.lit("vazio")))
 
 
 def match_features(apps: DataFrame, job: DataFrame, max_features: int = 500):
@@ -192,9 +192,7 @@ def match_features(apps: DataFrame, job: DataFrame, max_features: int = 500):
     clean = clean_columns(apps.select(*[c for c in apps.columns if c != "tipo_contratacao"], contract),
                           keep={"tipo_contratacao"})
     kw = job_keywords_table(job).select(F.col("job_id").alias("id_vaga"), F.col("keywords").alias("keywords_vaga"))
-    d = clean.join(kw, "id_vaga", "left").withColumn(
-        "keywords_vaga", F.coalesce("keywords_vaga", F.array(*[F.lit(k) for k in _missing_job_keywords(None)]))
-    )
+    d = clean.join(kw, "id_vaga", "left").withColumn("keywords_vaga", known_keywords("keywords_vaga"))
     d = materialize(d)
     cos, vocab = TF.pair_cosine(d.select(*APP_KEYS, "cv", "principais_atividades_vaga"), APP_KEYS, "cv",
                                 "principais_atividades_vaga", max_features)
@@ -248,7 +246,7 @@ def keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     # per-keyword test and clean each CV once per keyword.
     apps = consolidated(spark, data_dir).select(*APP_KEYS, TX.clean_text("cv").alias("cv"))
     kw = job_keywords_table(jobs(spark, data_dir)).select(F.col("job_id").alias("id_vaga"), "keywords")
-    d = apps.join(kw, "id_vaga", "left")
+    d = apps.join(kw, "id_vaga", "left").withColumn("keywords", known_keywords("keywords"))
     return d.select(*APP_KEYS, TX.keyword_hits("cv", "keywords").alias("qtd_keywords_cv"))
 
 
