@@ -33,3 +33,4 @@ def test_few_labels(spark):
     assert language_of(nothing, "some words") == ("und", 0.0)
     single = fit_languages(spark.createDataFrame([(1, "some words", "en")], schema))
     assert language_of(single, "other words") == ("en", 1.0)
+    assert language_of(single, "½ ² 3 _ !") == ("und", 0.0)

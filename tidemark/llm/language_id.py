@@ -7,7 +7,6 @@ three-byte letter sequences of the whole text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -36,7 +35,6 @@ FAMILIES = {
     "indic": "bn gu hi mr ne pa ur",
 }
 FAMILY_OF = {language: family for family, languages in FAMILIES.items() for language in languages.split()}
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters other than a-z become spaces.
 LETTERS_ONLY = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
@@ -122,7 +120,7 @@ def _vote(decisions: list[Decision], only: str, features: np.ndarray) -> tuple[s
 
 def language_of(model: LanguageModel, text: str | None) -> tuple[str, float]:
     """Predicted language and score; ``und`` and 0 for a text without a letter, or if no language was learned."""
-    if not text or not model.languages or not LETTER.search(text):
+    if not text or not model.languages or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
     features = text_features(text)
     family, sure = _vote(model.decisions[None], next(iter(model.languages)), features)
@@ -137,11 +135,11 @@ def predicted_languages(docs: DataFrame, model: LanguageModel, id_col: str = "do
     return docs.select(id_col, text_col).mapInArrow(_predictor(shared), f"{id_col} {dict(docs.dtypes)[id_col]}, lang_pred string, score double")
 
 
-def with_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """All rows and columns of ``docs``, and ``lang_pred``; ids play no part."""
+def with_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", name: str = "lang_pred") -> DataFrame:
+    """All rows and columns of ``docs``, and the language as ``name``, which must be new; ids play no part."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    frame = docs.select("*", F.col(text_col).cast("string").alias("lang_pred"))
+    frame = docs.select("*", F.col(text_col).cast("string").alias(name))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
