@@ -24,8 +24,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Without any document of a known language, missing ones become ``und``.
     """
-    found = with_languages(docs, fit_languages(docs)).where(F.col("text").rlike(r"\p{L}"))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    name = "predicted" + "_" * max(map(len, docs.columns))  # longer than any column
+    found = with_languages(docs, fit_languages(docs), name=name).where(F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce("lang", name)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
