@@ -81,3 +81,15 @@ def test_read_dataset_falls_back_to_newest_earlier_landing(spark, sf001):
     assert {r[0] for r in exact.select("used_landed").distinct().collect()} == {"20240603"}
     none = sheets.sheet_read_dataset(spark, sf001, landing="2023-01-01", datasets=["production"])
     assert none.count() == 0
+
+
+def test_read_dataset_takes_file_and_separator_from_the_registry(spark, out_dir):
+    # Both files are made up for the test.
+    text = "id;control;produto;1970\n1;WINE;WINE;5\n2;vi_red;Red|white;3\n"
+    files = [("landing/sheets/20240101/wine_2024.csv", text.replace(";", "|").replace("Red|white", "Red;white")), ("landing/sheets/20240101/wine.csv", text)]
+    spark.createDataFrame(files, "path string, content string").write.parquet(f"{out_dir}/sheet_files.parquet")
+    registry = {"a": ("wine_2024.csv", "|"), "b": ("wine.csv", ";"), "c": ("absent.csv", ";")}
+    got = sheets.sheet_read_dataset(spark, out_dir, landing="2024-02-01", registry=registry)
+    assert {(r.dataset, r.label, r.value) for r in got.collect()} == {
+        ("a", "WINE", "5"), ("a", "Red;white", "3"), ("b", "WINE", "5"), ("b", "Red|white", "3")
+    }

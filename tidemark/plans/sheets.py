@@ -38,15 +38,11 @@ def sheet_read_dataset(spark: SparkSession, data_dir: str, landing: str = "2024-
     from the file paths alone, then only the chosen files are parsed.
     """
     reg = registry or default_registry()
-    wanted = list(datasets or reg)
-    stamp = landing.replace("-", "")
-    files = with_file_info(load_table(spark, data_dir, "sheet_files").select("path", "content"))
-    names = spark.createDataFrame([(d, reg[d][0]) for d in wanted], "dataset string, file string")
-    files = files.withColumn("file", F.regexp_extract("path", r"([^/]*)$", 1))
-    cand = files.select("path", "file", "landed").join(names, "file").where(F.col("landed") <= stamp)
-    chosen = cand.groupBy("dataset").agg(F.max("landed").alias("landed"))
-    picked = cand.join(chosen, ["dataset", "landed"]).select("path", "dataset")
-    use = load_table(spark, data_dir, "sheet_files").select("path", "content").join(picked.select("path"), "path")
-    cells = parse_sheets(use, reg)
+    known = [(name, *reg[name]) for name in datasets or reg]
+    names = spark.createDataFrame(known, "dataset string, file string, sep string")
+    files = _files(spark, data_dir).withColumn("file", F.regexp_extract("path", r"([^/]*)$", 1))
+    landed = with_file_info(files.join(F.broadcast(names), "file")).where(F.col("landed") <= landing.replace("-", ""))
+    newest = landed.groupBy("dataset").agg(F.max("landed").alias("landed"))
+    cells = parse_sheets(landed.join(newest, ["dataset", "landed"]).select("path", "content", "dataset", "sep"))
     return cells.select("dataset", F.col("landed").alias("used_landed"),
                         *[c for c in LANDING_COLUMNS if c not in ("dataset", "landed")])

@@ -24,21 +24,20 @@ def default_registry() -> dict[str, tuple[str, str]]:
 
 
 def with_file_info(files: DataFrame) -> DataFrame:
-    """Add ``dataset`` (file name without .csv) and ``landed`` (the yyyyMMdd folder) from the path."""
-    return files.withColumn("dataset", F.regexp_extract("path", r"([^/]*)\.csv$", 1)).withColumn(
-        "landed", F.regexp_extract("path", r"/(\d{8})/[^/]*$", 1))
+    """Add ``landed`` (the yyyyMMdd folder) and, unless there is one, ``dataset`` (file name without .csv) from the path."""
+    if "dataset" not in files.columns:
+        files = files.withColumn("dataset", F.regexp_extract("path", r"([^/]*)\.csv$", 1))
+    return files.withColumn("landed", F.regexp_extract("path", r"/(\d{8})/[^/]*$", 1))
 
 
-def separator_for(dataset_col, registry: dict[str, tuple[str, str]] | None = None) -> F.Column:
-    reg = registry or default_registry()
-    tabs = [d for d, (_, sep) in reg.items() if sep == "\t"]
-    return F.when(dataset_col.isin(tabs), F.lit("\t")).otherwise(F.lit(";"))
+def sheet_lines(files: DataFrame) -> DataFrame:
+    """(path, dataset, landed, header, line_no, fields) for every non-blank data line, BOM removed.
 
-
-def sheet_lines(files: DataFrame, registry=None) -> DataFrame:
-    """(path, dataset, landed, header, line_no, fields) for every non-blank data line, BOM removed."""
+    ``files`` may name each file's ``dataset`` and separator (``sep``); else both follow from the file name.
+    """
     d = with_file_info(files)
-    sep = separator_for(F.col("dataset"), registry)
+    usual = F.when(F.col("dataset").isin(*TAB_DATASETS), "\t").otherwise(";")
+    sep = F.concat(F.lit(r"\Q"), F.col("sep") if "sep" in files.columns else usual, F.lit(r"\E"))
     text = F.regexp_replace(F.col("content"), "^﻿", "")
     lines = F.filter(F.transform(F.split(text, "\n"), lambda l: F.regexp_replace(l, "\r$", "")), lambda l: l != "")
     d = d.withColumn("_sep", sep).withColumn("_lines", lines)
@@ -88,15 +87,15 @@ def year_cells(d: DataFrame) -> DataFrame:
 LANDING_COLUMNS = ["dataset", "landed", "section", "section_no", "line_no", "label", "year", "col_no", "value"]
 
 
-def parse_sheets(files: DataFrame, registry=None) -> DataFrame:
+def parse_sheets(files: DataFrame) -> DataFrame:
     """All sheet cells as text: dataset, landed, section, section_no, line_no, label, year, col_no, value."""
-    d = year_cells(sectioned(sheet_lines(files, registry)).withColumn("label", label_of()))
+    d = year_cells(sectioned(sheet_lines(files)).withColumn("label", label_of()))
     return d.select(*[F.col(c).cast("string").alias(c) for c in LANDING_COLUMNS])
 
 
-def section_records(files: DataFrame, registry=None) -> DataFrame:
+def section_records(files: DataFrame) -> DataFrame:
     """One row per file and section with its lines as a JSON array of {header: text} objects in line order."""
-    d = sectioned(sheet_lines(files, registry))
+    d = sectioned(sheet_lines(files))
     n = F.size("header")
     keep = F.filter(F.sequence(F.lit(0), n - 1), lambda i: F.get(F.col("header"), i) != "control")
     names = F.transform(keep, lambda i: F.when(
