@@ -2,7 +2,7 @@
 
 import textwrap
 
-from tidemark.llm.licences import TEXTS, licence_matches
+from tidemark.llm.licences import NAMES, TEXTS, known_licences, licence_matches
 
 
 def test_texts_and_notices(spark):
@@ -42,3 +42,12 @@ def test_whole_texts_however_wrapped(spark):
     rows.append(("moved", "GPL-2.0", texts["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")))
     found = licence_matches(spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id string, text string")).where("whole_text").collect()
     assert {(r.doc_id, r.licence) for r in found} == {(i, k) for i, k, _ in rows}
+
+
+def test_texts_without_a_telling_word_are_no_licences(spark):
+    texts = [file.read_text(encoding="utf-8") for file in TEXTS.glob("*.txt")] + [name for names in NAMES.values() for name in names]
+    texts += ["_MIT_", "(isc)", "apache 2.0", "BSD-3-clause", "GPLv2", "Creative  Commons\nAttribution 4.0", "CC-BY 4.0 International", "submit", "v3", "MITRE"]
+    docs = spark.createDataFrame([(i, text + end) for i, (text, end) in enumerate((t, e) for t in texts for e in ("", "\nmore"))], "doc_id long, text string")
+    quick = sorted(map(tuple, licence_matches(docs).collect()))
+    assert quick == sorted(map(tuple, licence_matches(docs, known_licences(spark)).collect()))
+    assert len({i for i, *_ in quick}) >= len(texts) - 4

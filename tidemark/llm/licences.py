@@ -51,6 +51,9 @@ SPELLINGS = (
     (r"^apache (\d) license$", "apache license $1"),
 )
 
+# Every text and name that this package knows has one of these words, in whatever spelling.
+MENTION = r"licen[cs]e|gpl|permission|redistribution|apache|creative|(?<![\p{L}\p{N}])(?:mit|isc|bsd|cc)(?![\p{L}])"
+
 
 def digest(text: Column) -> Column:
     """The SHA-256 digest of ``text`` without case, punctuation, copyright lines, lead-ins, postal addresses and variant spellings."""
@@ -69,19 +72,26 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "licence string, text string").select("licence", digest(F.col("text")).alias("digest")).distinct()
 
 
-def licence_matches(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def licence_matches(
+    docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text", mention: str | None = None
+) -> DataFrame:
     """Texts, or single lines of them, that are a known licence or licence notice as a whole.
 
     ``known`` has ``licence`` and ``digest`` (see :func:`digest`); the default is
-    :func:`known_licences`.  Returns one row for each document and licence:
+    :func:`known_licences`.  ``mention`` is a pattern found in every text of ``known`` in
+    lower case; what lacks it is not compared.  The default licences have their own
+    (``MENTION``); others are compared with everything if it is not given.  Returns one row for each document and licence:
     ``id_col``, ``licence``, ``whole_text`` (the text is nothing but this licence) and
     ``n_lines``, how many of its lines are.  Null and blank texts match nothing.
     """
-    known = known_licences(docs.sparkSession) if known is None else known
+    if known is None:
+        known, mention = known_licences(docs.sparkSession), MENTION
+    mentions = (lambda unit: F.lower(unit).rlike(mention)) if mention else (lambda unit: F.lit(True))
     text = F.col(text_col)
     lines = F.when(F.instr(text, "\n") > 0, F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("unit"), F.lit(False).alias("whole"))))
     units = F.concat(F.array(F.struct(text.alias("unit"), F.lit(True).alias("whole"))), F.coalesce(lines, F.array()))
-    found = docs.select(F.col(id_col).alias("id"), F.explode(units).alias("u")).select("id", "u.whole", digest(F.col("u.unit")).alias("digest"))
+    found = docs.where(mentions(text)).select(F.col(id_col).alias("id"), F.explode(units).alias("u")).where(mentions(F.col("u.unit")))
+    found = found.select("id", "u.whole", digest(F.col("u.unit")).alias("digest"))
     return (
         found.join(sized(known), "digest")
         .groupBy("id", "licence")
