@@ -336,12 +336,12 @@ def train_classifier(spark: SparkSession, data_dir: str, rounds: int = 100, out_
 
 
 def select_rounds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Mean cross-validated validation loss per boosting round and the chosen number of rounds."""
+    """Mean cross-validated ROC AUC after each boosting round, with the chosen number of rounds marked."""
     feats, _, _ = feature_table(spark, data_dir, out_dir)
     train = feats.where(F.col("split") == "train").select(*KEYS, "contratado", "features")
     rounds, curve = C.select_rounds(train, KEYS, resample_train)
-    return spark.createDataFrame([(r, loss, r == rounds) for r, loss in curve],
-                                 "round int, mean_valid_loss double, chosen boolean")
+    return spark.createDataFrame([(r, auc, r == rounds) for r, auc in curve],
+                                 "round int, mean_valid_auc double, chosen boolean")
 
 
 def grid_search(spark: SparkSession, data_dir: str, trials: int | None = 6, out_dir: str | None = None) -> DataFrame:
