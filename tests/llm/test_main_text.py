@@ -1,5 +1,9 @@
 """Main text of pages that are made up for the tests."""
 
+import re
+import time
+
+import pyarrow.parquet as pq
 import pytest
 
 from tidemark.llm.main_text import main_text, main_texts
@@ -34,6 +38,14 @@ MENU = "<nav><ul><li><a href='/a'>Home</a></li><li><a href='/b'>News of the day<
         (f"<main class='no-comments'><p>{LONG}</p></main>", LONG),
         (f"<div class='sidebar layout'><article><p>{LONG}</p></article></div>", LONG),
         (f"<div><p>{LONG}</p></div><div class='comments'><article><p>{OTHER}</p></article></div>", LONG),
+        (f"<div class='header'><p>{LONG}</p></div><div id='masthead'>{LONG}</div><div><p>{OTHER}</p></div>", OTHER_TEXT),
+        (f"<article><div class='header'><h1>Head</h1></div><p>{LONG}</p><p class='comment'>{LONG}</p><ul><li class='ad'>Buy</li></ul><p>End</p></article>", f"Head\n{LONG}\nEnd"),
+        (f"<div><p>{LONG}</p></div><div><a href='/b'><h3>{LONG}</h3><p>{LONG}</p></a></div><div><p>{OTHER}</p></div>", f"{LONG}\n{OTHER_TEXT}"),
+        (f"<div><p><a href='/b'>x</p><p>{LONG}</p></div>", LONG),
+        ("<div><p>Only a few words.</p></div>", ""),
+        (f"<div>{'<p>Only a few words.</p>' * 5}</div>", "\n".join(["Only a few words."] * 5)),
+        (f"<div><p>{LONG}</p><p>{'Wexford Antrim Galway Limerick Kerry ' * 4}of</p><p>{LONG}</p></div>", f"{LONG}\n{'Wexford Antrim Galway Limerick Kerry ' * 4}of\n{LONG}"),
+        (f"<p>{LONG}<select><option>One</select><svg><p>{OTHER}", f"{LONG}\n{OTHER_TEXT}"),
     ],
 )
 def test_pages(page, text):
@@ -44,3 +56,17 @@ def test_table_of_pages(spark):
     pages = spark.createDataFrame([(1, f"<p>{LONG}", "x"), (2, None, "y"), (None, "<p>é", None)], "page_id long, html string, text string")
     assert sorted(map(tuple, main_texts(pages).collect()), key=str) == [(1, LONG, len(LONG)), (2, "", 0), (None, "", 0)]
     assert main_texts(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("tag", ["select", "svg", "div", "p", "a", "script", "title"])
+def test_time_grows_with_the_length_of_a_page_without_ends(tag):
+    start = time.process_time()
+    main_text(f"<{tag}>x " * 100_000)
+    assert time.process_time() - start < 20
+
+
+def test_landed_articles_do_not_need_their_tags(data_root):
+    pages = pq.read_table(f"{data_root}/sf0.01/pages.parquet", columns=["html"])["html"].to_pylist()
+    bare = [re.sub(r"<(/?)(?:article|main)\b", r"<\1div", page or "") for page in pages]
+    same = sum(main_text(a) == main_text(b) for a, b in zip(pages, bare, strict=True))
+    assert same >= 0.93 * len(pages)

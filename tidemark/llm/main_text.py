@@ -2,8 +2,9 @@
 
 A first pass labels blocks: what lies in a menu, footer, form, advert or the
 like, or is mostly link text, is boilerplate; long blocks with enough stop words
-are content.  A second pass gives the undecided short blocks the label of the
-nearest decided ones.  Where a page marks its article, only blocks in it count.
+are content.  How many are enough follows from the page's own share of them.  A
+second pass gives the undecided blocks the label of the nearest decided ones.
+Where a page marks its article, only blocks in it count.
 """
 
 from __future__ import annotations
@@ -21,9 +22,13 @@ from tidemark.session import ship_package
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+|[^>]*)>|<[a-zA-Z/!?][^>]*(?:>|$)""")
 HIDDEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)|<title\b[^>]*>(?:(?:(?!<(?:/head|body|title)\b).)*?</title\s*>|[^<]*)"
-    r"|<(template|noscript|svg|iframe|textarea|select|object|math)\b[^>]*>.*?</\2\s*>", re.I | re.S
+    r"<!--.*?(?:-->|$)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)|<title\b[^>]*>(?:(?:(?!<(?:/head|body|title)\b).)*?</title\s*>|[^<]*)", re.I | re.S
 )
+# Elements whose text is not shown or not part of the page's text; one without an end hides nothing.
+UNREAD = {
+    name: re.compile(rf"</{name}\s*>", re.I) for name in ("template", "noscript", "svg", "iframe", "textarea", "select", "object", "math")
+}
+UNREAD_START = re.compile(rf"<({'|'.join(UNREAD)})\b[^>]*>", re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements that end a run of text.
 BLOCKS = frozenset(
@@ -53,6 +58,8 @@ STOP_WORDS = frozenset(
     "мен және бұл бир жана менен "
     "के का की में है और से को एक यह এই ও এবং একটি থেকে અને છે એક માં ਦੇ ਦੀ ਹੈ ਅਤੇ ਵਿੱਚ र को मा छ आणि आहे و کے کی میں ہے اور سے".split()
 )
+# Class words that name the head of a page unless they lie in an article.
+HEADS = frozenset("header masthead site-header page-header site-head".split())
 # A class word that begins with one of these tells of the page or its subject, not of the element.
 MODIFIERS = frozenset("has no with without category tag".split())
 SHORT, DENSE, LINKED = 70, 0.2, 0.5
@@ -71,19 +78,40 @@ class Block:
     text: str = ""
 
 
-def _is_named_aside(attributes: str) -> bool:
+def _is_named_aside(attributes: str, inside: int) -> bool:
+    """Whether a class, id or role names something other than the text, for an element ``inside`` an article or in none (0)."""
     for found in NAMED.findall(attributes):
         for word in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(found)).lower().split():
+            if not inside and word in HEADS:
+                return True
             parts = re.split(r"[^a-z]+", word)
             if parts[0] not in MODIFIERS and not NAMES.isdisjoint(parts):
                 return True
     return False
 
 
+def _without_unread(page: str) -> str:
+    """``page`` without the elements in ``UNREAD``.  Each end is looked for once, so the time grows with the page's length."""
+    parts, at, endless = [], 0, set()
+    for start in UNREAD_START.finditer(page):
+        name = start[1].lower()
+        if start.start() < at or name in endless:
+            continue
+        end = UNREAD[name].search(page, start.end())
+        if end:
+            parts += [page[at : start.start()], " "]
+            at = end.end()
+        else:
+            endless.add(name)
+    return "".join(parts) + page[at:]
+
+
 def _blocks(page: str) -> list[Block]:
     """The runs of text between block elements, with where they lie."""
-    page = HIDDEN.sub(" ", page)
-    open_, blocks, link, articles, at = [], [Block()], 0, 0, 0
+    page = _without_unread(HIDDEN.sub(" ", page))
+    open_, blocks, articles, at = [], [Block()], 0, 0
+    # In a link; around whole blocks if one begins before any of its text; and how many elements were open when it began.
+    link, around, depth = False, False, 0
 
     def add(text: str) -> None:
         if text:
@@ -97,29 +125,33 @@ def _blocks(page: str) -> list[Block]:
         name = (tag[2] or "").lower()
         closing = bool(tag[1])
         if name == "a":
-            link = 0 if closing else 1
+            link, around, depth = not closing, False, len(open_)
         elif name == "br":
             add(" ")
         if name not in BLOCKS and name not in BOILERPLATE:
             continue
-        if name not in LOOSE:
+        aside = False
+        around = link and (around or (not closing and not blocks[-1].linked))
+        if name in LOOSE:
+            aside = not closing and name in ("p", "li") and _is_named_aside(tag[3], open_[-1][3] if open_ else 0)
+        else:
             if not closing:
                 # Barred by its kind, barred by a name, in which article, and whether that article lies in something barred by a name.
                 hard, named, inside, spare = open_[-1][1:] if open_ else (False, False, 0, False)
-                aside = name != "body" and _is_named_aside(tag[3])
+                named_aside = name != "body" and _is_named_aside(tag[3], inside)
                 hard = hard or name in BOILERPLATE or (name == "header" and not inside)
                 if name in ("article", "main") and not inside:
                     articles += 1
-                    inside, spare, named = articles, name == "article" and (named or aside), False
+                    inside, spare, named = articles, name == "article" and (named or named_aside), False
                 else:
-                    named = named or aside
+                    named = named or named_aside
                 open_.append((name, hard, named, inside, spare))
             elif any(x[0] == name for x in open_):
                 while open_.pop()[0] != name:
                     pass
-        link = 0
+        link = around = around and len(open_) >= depth
         hard, named, inside, spare = open_[-1][1:] if open_ else (False, False, 0, False)
-        blocks.append(Block(barred=hard or named, listed=name == "li" and not closing, article=inside, spare=spare))
+        blocks.append(Block(barred=hard or named or aside, listed=name == "li" and not closing, article=inside, spare=spare))
     add(re.sub(r"<[a-zA-Z/!?]?[^<]*$", "", page[at:]))
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.pieces)).split())
@@ -132,16 +164,14 @@ def _stop_words(block: Block) -> tuple[int, int]:
     return sum(w in STOP_WORDS for w in words), len(words)
 
 
-def _label(block: Block, known: bool) -> bool | None:
-    """Whether a block is content, from its links, length and, in a ``known`` language, stop words; None if they do not tell."""
+def _label(block: Block, dense: float) -> bool | None:
+    """Whether a block is content, from its links, its length and a share of stop words of at least ``dense``; None if they do not tell."""
     if block.linked > LINKED * len(block.text.replace(" ", "")):
         return None if block.article and not block.listed else False
     if len(block.text) < SHORT:
         return None
     stops, words = _stop_words(block)
-    if not known or stops >= DENSE * words:
-        return True
-    return None if block.article else False
+    return True if stops >= dense * words else None if block.article or stops else False
 
 
 def main_text(page: str | None) -> str:
@@ -157,7 +187,8 @@ def _chosen(blocks: list[Block]) -> str:
     if any(b.article for b in blocks):
         blocks = [b for b in blocks if b.article]
     stops, words = map(sum, zip(*map(_stop_words, blocks), strict=True)) if blocks else (0, 0)
-    labels = [_label(b, stops >= KNOWN * words) for b in blocks]
+    share = stops / words if words else 0
+    labels = [_label(b, min(DENSE, share / 2) if share >= KNOWN else 0) for b in blocks]
     before, after, last = [], [], None
     for label in labels:
         last = last if label is None else label
@@ -166,10 +197,11 @@ def _chosen(blocks: list[Block]) -> str:
     for label in reversed(labels):
         last = last if label is None else label
         after.append(last)
+    # Without any content to lie next to, short blocks count if they are long together.
+    alone = True not in labels and sum(len(b.text) for b, label in zip(blocks, labels, strict=True) if label is None) >= SHORT
     kept = []
     for block, label, a, b in zip(blocks, labels, before, reversed(after), strict=True):
-        near = {a, b} - {None}
-        if label or (label is None and (True in near or bool(block.article))):
+        if label or (label is None and (True in (a, b) or block.article or alone)):
             kept.append(block.text)
     return "\n".join(kept)
 
