@@ -9,10 +9,23 @@ from tidemark.operators import top_matches as T
 from tidemark.plans.hiring import APPLICANT_SCHEMA, JOB_SCHEMA, PROSPECT_SCHEMA, recommend
 
 
+def test_vectors_do_not_pass_through_the_driver(spark, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("rows were fetched")
+
+    vectors = spark.createDataFrame([("a", [(0, 1.0)], None), ("b", [(1, 1.0)], ["b"])], "id string, entries array<struct<i: int, w: double>>, barred array<string>")
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toLocalIterator", "toPandas"):
+            patch.setattr(type(vectors), name, refuse)
+        found = T.top_matches(vectors.withColumnRenamed("id", "query"), vectors.withColumnRenamed("id", "row"), 2, 1, "query", "row")
+    assert [tuple(r) for r in found.collect()] == [("a", 1, "a", 1.0)]
+
+
 @pytest.mark.parametrize("slab, block", [(512, 5000), (3, 7)])
 def test_equals_all_pairs(spark, monkeypatch, slab, block):
     monkeypatch.setattr(T, "SLAB", slab)
     monkeypatch.setattr(T, "QUERY_BLOCK", block)
+    monkeypatch.setattr(T, "ROW_BLOCK", 8 * block)
     rng = random.Random(slab)
 
     def vector():

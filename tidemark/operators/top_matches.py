@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import ship_package, written_once
 
 QUERY_BLOCK = 5_000
+ROW_BLOCK = 20_000
 SLAB = 512
 DIGITS = 6
 
@@ -22,7 +20,7 @@ def sparse_vectors(weights: DataFrame, key: str, index: str = "index", weight: s
     return weights.groupBy(key).agg(F.collect_list(F.struct(F.col(index).alias("i"), F.col(weight).alias("w"))).alias("entries"))
 
 
-def _dense(entries: list, size: int) -> np.ndarray:
+def _dense(entries: pd.Series, size: int) -> np.ndarray:
     matrix = np.zeros((len(entries), size))
     row = np.repeat(np.arange(len(entries)), [len(e) for e in entries])
     matrix[row, [x["i"] for e in entries for x in e]] = [x["w"] for e in entries for x in e]
@@ -37,61 +35,53 @@ def top_matches(queries: DataFrame, rows: DataFrame, size: int, top: int, query_
     Scores are rounded to six decimals, those of 0 are left out, and equal ones
     are in text order of ``row_key``.
 
-    Queries are taken in blocks of a fixed number, each held by every task.  A
-    task sorts its rows by their heaviest dimension and looks at them in slabs.
-    The largest entries of a slab bound its scores: queries that already have
-    ``top`` better rows skip it.
+    Both tables are dealt into blocks, and every block of queries meets every
+    block of rows in a task of its own.  It sorts the rows by their heaviest
+    dimension and looks at them in slabs.  The largest entries of a slab bound
+    its scores: queries that already have ``top`` better rows skip it.
     """
     ship_package(queries.sparkSession)
-    rows, found = written_once(rows.select(row_key, "entries", "barred"), "vectors"), None
-    block = []
-
-    def search() -> None:
-        nonlocal found
-        part = written_once(_search(rows, block, size, top, query_key, row_key), "matches")
-        found = part if found is None else found.unionByName(part)
-
-    for query in queries.select(query_key, "entries").toLocalIterator():
-        block.append(query)
-        if len(block) == QUERY_BLOCK:
-            search()
-            block = []
-    if block or found is None:
-        search()
-    order = Window.partitionBy(query_key).orderBy(F.desc("score"), row_key)
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(query_key, "rank", row_key, "score")
-
-
-def _search(rows: DataFrame, block: list, size: int, top: int, query_key: str, row_key: str) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast([(q[0], [e.asDict() for e in q[1]]) for q in block])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [name for name, _ in shared.value]
-        place = {name: n for n, name in enumerate(names)}
-        wanted = _dense([entries for _, entries in shared.value], size)
-        floor = np.full(len(names), 10.0**-DIGITS)
-        best = pd.DataFrame({"query": np.empty(0, np.int64), "row": np.empty(0, object), "score": np.empty(0)})
-        for batch in batches:
-            ids, barred = np.array(batch.column(0).to_pylist(), object), batch.column(2).to_pylist()
-            vectors = _dense(batch.column(1).to_pylist(), size)
-            order = np.argsort(vectors.argmax(axis=1), kind="stable")
-            for at in range(0, len(order), SLAB):
-                slab = order[at : at + SLAB]
-                live = np.flatnonzero(wanted @ vectors[slab].max(axis=0) + 10.0**-DIGITS >= floor)
-                if not len(live):
-                    continue
-                scores = np.zeros((len(slab), len(names)))
-                scores[:, live] = np.round(vectors[slab] @ wanted[live].T, DIGITS)
-                for n, row in enumerate(slab):
-                    scores[n, [place[b] for b in barred[row] or () if b in place]] = 0
-                row, query = np.nonzero(scores >= floor)
-                new = pd.DataFrame({"query": query, "row": ids[slab[row]], "score": scores[row, query]})
-                best = pd.concat([best, new]).sort_values(["query", "score", "row"], ascending=[True, False, True])
-                best = best[best.groupby("query").cumcount() < top]
-                full = best.groupby("query")["score"].agg(["size", "min"])
-                full = full[full["size"] == top]
-                floor[full.index] = full["min"]
-        columns = [pa.array([names[q] for q in best["query"]], pa.string()), pa.array(best["row"], pa.string()), pa.array(best["score"], pa.float64())]
-        yield pa.RecordBatch.from_arrays(columns, names=[query_key, row_key, "score"])
-
-    return rows.mapInArrow(search, f"{query_key} string, {row_key} string, score double")
+    queries = written_once(queries.select(F.col(query_key).alias("query"), "entries"), "vectors")
+    rows = written_once(rows.select(F.col(row_key).alias("row"), "entries", "barred"), "vectors")
+    query_blocks, row_blocks = queries.count() // QUERY_BLOCK + 1, rows.count() // ROW_BLOCK + 1
+
+    def dealt(table: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
+        return table.select("*", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias(own), every).groupBy("query_block", "row_block")
+
+    asked = dealt(queries, "query", "query_block", query_blocks, "row_block", row_blocks)
+    held = dealt(rows, "row", "row_block", row_blocks, "query_block", query_blocks)
+    found = asked.cogroup(held).applyInPandas(lambda q, r: _best_of_block(q, r, size, top), "query string, row string, score double")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "row")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select(F.col("query").alias(query_key), "rank", F.col("row").alias(row_key), "score")
+
+
+def _best_of_block(queries: pd.DataFrame, rows: pd.DataFrame, size: int, top: int) -> pd.DataFrame:
+    """The ``top`` best of ``rows`` for each of ``queries``: ``query``, ``row``, ``score``."""
+    best = pd.DataFrame({"query": np.empty(0, np.int64), "row": np.empty(0, object), "score": np.empty(0)})
+    if not len(queries) or not len(rows):
+        return best.astype({"query": object})
+    names, ids, barred = queries["query"].to_numpy(), rows["row"].to_numpy(), rows["barred"].to_numpy()
+    place = pd.Series(range(len(names))).groupby(names).agg(list).to_dict()
+    wanted, vectors = _dense(queries["entries"], size), _dense(rows["entries"], size)
+    floor = np.full(len(names), 10.0**-DIGITS)
+    order = np.argsort(vectors.argmax(axis=1), kind="stable")
+    for at in range(0, len(order), SLAB):
+        slab = order[at : at + SLAB]
+        live = np.flatnonzero(wanted @ vectors[slab].max(axis=0) + 10.0**-DIGITS >= floor)
+        if not len(live):
+            continue
+        scores = np.zeros((len(slab), len(names)))
+        scores[:, live] = np.round(vectors[slab] @ wanted[live].T, DIGITS)
+        for n, row in enumerate(slab):
+            if barred[row] is not None:
+                scores[n, [p for b in barred[row] for p in place.get(b, ())]] = 0
+        row, query = np.nonzero(scores >= floor)
+        new = pd.DataFrame({"query": query, "row": ids[slab[row]], "score": scores[row, query]})
+        best = pd.concat([best, new]).sort_values(["query", "score", "row"], ascending=[True, False, True])
+        best = best[best.groupby("query").cumcount() < top]
+        full = best.groupby("query")["score"].agg(["size", "min"])
+        full = full[full["size"] == top]
+        floor[full.index] = full["min"]
+    return best.assign(query=names[best["query"].to_numpy()])
