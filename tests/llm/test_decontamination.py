@@ -60,3 +60,13 @@ def test_empty_tables(spark):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert benchmark_matches(nothing, items).collect() == []
     assert benchmark_matches(spark.createDataFrame([(1, FILLER)], "doc_id long, text string"), items.limit(0)).collect() == []
+
+
+def test_only_documents_that_may_match_are_marked_again(spark):
+    text = "The farmer sells twelve fresh eggs at the market every single morning"
+    docs = spark.createDataFrame([(1, text), (2, "Nothing of that kind is written here")], "doc_id long, text string")
+    found = benchmark_matches(docs, spark.createDataFrame([(5, text)], "item_id long, text string"))
+    assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(1, 5)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("regexp_replace") < plan.index("LeftSemi")
+    assert "regexp_replace" not in plan[plan.index("LeftSemi") :]
