@@ -46,3 +46,20 @@ def test_pair_cosine_matches_direct_computation(spark):
         for key, value in want.items():
             assert abs(got[key] - value) < 1e-12, (key, got[key], value)
         assert vocab.count() == min(max_features, len({t for r in ROWS for s in r[2:] for t in s.split() if len(t) > 1}))
+
+
+def test_unit_vectors_equal_the_weights_and_do_not_depend_on_other_rows(spark):
+    # Made-up texts with many equal sums in another order.
+    words = ["ab", "cd", "ef", "gh", "ij"]
+    texts = [(i, " ".join(words[(i + j) % 5] for j in range(i % 7))) for i in range(40)] + [(40, None)]
+    docs = spark.createDataFrame(texts, "k int, text string")
+    counts = TF.term_counts(docs, ["k"], "text")
+    vocab = TF.fit_vocabulary(counts, 41, 4).cache()
+    weights = {(r["k"], r["term"]): r["weight"] for r in TF.tfidf_weights(counts, vocab, ["k"]).collect()}
+    terms = [r["term"] for r in vocab.orderBy("index").collect()]
+    every = {r["k"]: r["v"] for r in TF.with_unit_vector(docs, "text", vocab, "v").collect()}
+    assert len(every) == 41
+    for k, vector in every.items():
+        assert all(abs(x - weights.get((k, t), 0.0)) < 1e-12 for x, t in zip(vector, terms, strict=True))
+    some = TF.with_unit_vector(docs.where("k % 3 = 0").repartition(7), "text", vocab, "v").collect()
+    assert all(r["v"] == every[r["k"]] for r in some)
