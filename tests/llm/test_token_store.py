@@ -43,6 +43,16 @@ def test_word_by_word_ids_equal_those_of_whole_texts():
         assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == want, repr(text)
 
 
+def test_words_are_encoded_once_whatever_their_ending():
+    with open(FILE, encoding="utf-8") as f:
+        encoder = TextEncoder(f.read())
+    whole, merge, merged = Tokenizer.from_file(FILE), encoder.model, []
+    encoder.model = type("Model", (), {"tokenize": lambda _, piece: merged.append(piece) or merge.tokenize(piece)})()
+    text = 'a lorem lorem, lorem. lorem!? lorem"), Été, naïveté. ъуж; don\'t. we\'ll, x1. 12, ... ,a .b\nlorem: ªº. ſs! it\'s!'
+    assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert merged.count("\u0120lorem") == 1
+
+
 def test_round_trip_and_search(spark, out_dir, monkeypatch):
     monkeypatch.setattr("tidemark.llm.token_store.SHARD_TOKENS", 50)
     rows = [(i * 7 % 100, "word %d again\nand a line" % i * (i % 5), "x") for i in range(100)] + [(200, None, "x"), (201, "lone " * 300, "x")]
