@@ -39,3 +39,17 @@ def test_importances_name_every_feature(spark, sf001, trained):
     assert found["feature"].is_unique
     assert set(M.NUMERIC_FEATURES) <= set(found["feature"])
     assert found["importance"].sum() == pytest.approx(1)
+
+
+def test_categories_are_the_sorted_known_values_found_in_one_pass(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [("b", None, "é"), ("a", None, "z"), (None, None, ""), ("b", None, "Z")]
+    df = spark.createDataFrame(rows, "x string, y string, z string").mapInPandas(counted, "x string, y string, z string")
+    assert M.fit_categories(df, ["x", "y", "z"]) == {"x": ["a", "b"], "y": [], "z": ["", "Z", "z", "é"]}
+    assert read.value == len(rows)

smote_oversample: read training rows once where they were read for every use

Symptom: Oversampling read the same training rows again for each of its steps, and found the neighbours of the minority rows twice.
Evidence: Over 12,000 applicants the query read 879,910 rows in 55 scans. Categories took one scan for each of eight columns, and every use of the minority rows filtered the whole feature table again.
Fix: Minority rows and their neighbours are written once and read from there. The categories of all columns come from one pass. The random share of a synthetic row is taken once, not for each entry of its vector.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1718 -> 1486 s, shuffle 2.83 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 1.74 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 241 -> 241 MB; at 6 GB of input CPU 6099 -> 5118 s, shuffle 23.26 -> 17.70 GB, spill 0.00 -> 0.00 GB, read 20.56 -> 10.26 GB, longest task 84 -> 60 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1572 -> 1371 s, shuffle 2.83 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 1.74 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 241 -> 241 MB.

@@ -80,11 +80,10 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_categories(train: DataFrame, cols=ONE_HOT_COLUMNS) -> dict:
-    """Sorted distinct values of each categorical column over training rows (small fitted state)."""
-    out = {}
-    for c in cols:
-        out[c] = [r[0] for r in train.select(c).where(F.col(c).isNotNull()).distinct().orderBy(c).collect()]
-    return out
+    """Sorted distinct values of each categorical column over training rows (small fitted state), from one pass."""
+    values = train.unpivot([], list(cols), "column", "value").where("value IS NOT NULL").distinct()
+    found = values.orderBy("value").collect()
+    return {c: [r["value"] for r in found if r["column"] == c] for c in cols}
 
 
 def one_hot_rows(df: DataFrame, categories: dict) -> DataFrame:
