@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidemark.operators import text_features as TF
 
@@ -48,6 +49,23 @@ def test_pair_cosine_matches_direct_computation(spark):
         assert vocab.count() == min(max_features, len({t for r in ROWS for s in r[2:] for t in s.split() if len(t) > 1}))
 
 
+def test_pair_cosine_joins_the_texts_of_repeated_keys(spark):
+    rows = [("a", 1, "red", None), ("a", 1, "blue", "red blue"), ("a", 2, "red", "red"), (None, 1, "blue", "red"), (None, 1, "red", "red"), ("b", 1, None, "")]
+    df = spark.createDataFrame(rows, "k string, n int, l string, r string")
+    scores, vocab = TF.pair_cosine(df, ["k", "n"], "l", "r")
+    assert sorted((r["k"] or "", r["n"], round(r["cosine"], 9)) for r in scores.collect()) == [
+        ("", 1, 0.0), ("", 1, 0.0), ("a", 1, 1.0), ("a", 1, 1.0), ("a", 2, 1.0), ("b", 1, 0.0)]
+    assert {r["term"]: (r["total"], r["df"]) for r in vocab.collect()} == {"red": (7, 6), "blue": (3, 3)}
+
+
+def test_texts_of_a_single_key_stay_in_their_partition(spark):
+    df = spark.createDataFrame([(f"k{i % 19}", f"text {i}", None) for i in range(20)], "k string, l string, r string")
+    at = {r["k"]: r["at"] for r in df.select("k", F.spark_partition_id().alias("at")).collect()}
+    docs = TF._pairs(df, ["k"], "l", "r").select("k", F.spark_partition_id().alias("at")).collect()
+    assert len(set(at.values())) > 1 and len(docs) == 19
+    assert all(r["at"] == at[r["k"]] for r in docs if r["k"] != "k0")
+
+
 def test_unit_vectors_equal_the_weights_and_do_not_depend_on_other_rows(spark):
     # Made-up texts with many equal sums in another order.
     words = ["ab", "cd", "ef", "gh", "ij"]

one_hot_encode: shuffle the texts of applications once less for labels and cosines

Symptom: Preparing applications shuffled 184 MB for 12,000 applicants and 4,000 jobs, though encoding them needs eight short columns.
Evidence: The wide rows with all texts were shuffled by application for the labels (49 MB) and again for the split (50 MB), with a full copy written in between. Both texts of each application were also shuffled (28 MB) to join those of repeated keys.
Fix: The split is found on keys and labels alone and joined together with the labels. Only the texts of repeated keys are brought together; the others stay in their partition.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 978 -> 946 s, shuffle 2.03 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.22 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 241 -> 241 MB; at 6 GB of input CPU 2904 -> 2931 s, shuffle 12.77 -> 7.34 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 1.30 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 314 -> 314 MB; with hot keys, at 1 GB of input CPU 951 -> 940 s, shuffle 2.03 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.22 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 241 -> 241 MB.

@@ -14,7 +14,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import materialize
+from tidemark.session import materialize, written_once
 
 TOKEN_PATTERN = r"(?U)\b\w\w+\b"
 
@@ -92,8 +92,13 @@ def with_unit_vector(rows: DataFrame, text: str, vocab: DataFrame, out: str) ->
 
 
 def _pairs(rows: DataFrame, keys: list[str], left: str, right: str) -> DataFrame:
-    """Both texts of each key; those of repeated keys are joined."""
-    return rows.groupBy(*keys).agg(*[F.array_join(F.collect_list(c), " ").alias(side) for c, side in ((left, "_l"), (right, "_r"))])
+    """Both texts of each key; those of repeated keys are joined, and only these texts need to be brought together."""
+    sides = ((left, "_l"), (right, "_r"))
+    repeated = written_once(rows.groupBy(*keys).count().where("count > 1").select(*[F.col(k).alias(f"_{k}") for k in keys]), "repeated-keys")
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    single = rows.join(repeated, same, "left_anti").select(*keys, *[F.coalesce(c, F.lit("")).alias(side) for c, side in sides])
+    joined = rows.join(repeated, same, "left_semi").groupBy(*keys).agg(*[F.array_join(F.collect_list(c), " ").alias(side) for c, side in sides])
+    return single.unionByName(joined)
 
 
 def _cosines(rows: DataFrame, docs: DataFrame, keys: list[str], vocab: DataFrame) -> DataFrame:

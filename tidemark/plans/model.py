@@ -37,10 +37,12 @@ TEXT_COLUMNS = ["cv", "objetivo_profissional", "titulo_vaga", "principais_ativid
 def prepared(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned applications with match features, refined label, subset and split, written once and read back."""
     apps = H.consolidated(spark, data_dir).select(*KEYS, "situacao_candidado")
-    lab = H.labelled(apps).select(*KEYS, "status", "contratado", "subset")
+    lab = written_once(H.labelled(apps).select(*KEYS, "status", "contratado", "subset"), "labels")
     feats, _ = H.match_features(H.cleaned_applications(spark, data_dir), H.jobs(spark, data_dir))
-    d = written_once(feats.drop("contratado").join(lab, KEYS), "labelled")
-    d = d.join(split_labelled(d.where(F.col("subset") == "labelled")).select(*KEYS, "split"), KEYS, "left")
+    # The split is found on keys and labels alone, so that the texts are only shuffled for one join.
+    known = written_once(feats.select(*KEYS).join(lab.where(F.col("subset") == "labelled"), KEYS), "labelled")
+    lab = lab.join(split_labelled(known).select(*KEYS, "split"), KEYS, "left")
+    d = feats.drop("contratado").join(lab, KEYS)
     # A folder for each run: frames that read an earlier one stay valid.
     path = os.path.join(output_dir(spark, data_dir, "model/prepared", out_dir), uuid.uuid4().hex)
     write_table(d, path)
