@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tidemark.operators import top_matches as T
@@ -45,6 +46,22 @@ def test_equals_all_pairs(spark, monkeypatch, slab, block):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_only_a_slab_of_rows_is_held_as_a_matrix(monkeypatch):
+    monkeypatch.setattr(T, "SLAB", 4)
+    sizes, dense = [], T._dense
+    monkeypatch.setattr(T, "_dense", lambda vectors, size: sizes.append(len(vectors)) or dense(vectors, size))
+
+    def vectors(name, entries):
+        lists = {"i": [np.array(list(e), np.int32) for e in entries], "w": [np.array(list(e.values()), float) for e in entries]}
+        return pd.DataFrame({name: [f"{name}{n}" for n in range(len(entries))], **lists})
+
+    # The rows of a whole slab have no entries.
+    rows = vectors("row", [{}] * 5 + [{1: 0.5}, {0: 0.2, 1: 0.4}, {2: 1.0}, {1: 0.5}]).assign(barred=None)
+    best = T._best_of_block(vectors("query", [{1: 1.0}, {}]), rows, 3, 2)
+    assert [tuple(r) for r in best[["query", "row", "score"]].to_numpy()] == [("query0", "row5", 0.5), ("query0", "row8", 0.5)]
+    assert sizes == [2, 4, 4, 1]
+
+
 def test_recommendations(spark):
     def row(schema, **values):
         return tuple(values.get(f.name) for f in schema.fields)

candidate_recommendation: send vectors half as often and hold fewer of them at once

Symptom: With many jobs and applicants the shuffle grows faster than the data, as every block of 5,000 jobs gets a copy of all applicants' vectors.
Evidence: Blocks were kept small because each entry of a vector became a Python object, and all rows of a block were held as one dense matrix. Matching 20,000 by 20,000 made-up vectors reached 923 MB.
Fix: Positions and weights are sent as plain arrays, and only one slab of rows at a time is made dense. That leaves room for blocks of 10,000 jobs, so applicants are sent half as often.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1416 -> 1146 s, shuffle 1.91 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 275 -> 275 MB; at 6 GB of input CPU 15436 -> 11505 s, shuffle 45.13 -> 24.29 GB, spill 0.29 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 132 -> 103 s, peak JVM execution memory of a task 1017 -> 470 MB; with hot keys, at 1 GB of input CPU 1312 -> 1152 s, shuffle 1.91 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 275 -> 275 MB.

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemark.session import ship_package, written_once
 
-QUERY_BLOCK = 5_000
+QUERY_BLOCK = 10_000
 ROW_BLOCK = 20_000
-SLAB = 512
+SLAB = 256
 DIGITS = 6
 
 
@@ -20,10 +20,10 @@ def sparse_vectors(weights: DataFrame, key: str, index: str = "index", weight: s
     return weights.groupBy(key).agg(F.collect_list(F.struct(F.col(index).alias("i"), F.col(weight).alias("w"))).alias("entries"))
 
 
-def _dense(entries: pd.Series, size: int) -> np.ndarray:
-    matrix = np.zeros((len(entries), size))
-    row = np.repeat(np.arange(len(entries)), [len(e) for e in entries])
-    matrix[row, [x["i"] for e in entries for x in e]] = [x["w"] for e in entries for x in e]
+def _dense(vectors: pd.DataFrame, size: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), size))
+    row = np.repeat(np.arange(len(vectors)), [len(i) for i in vectors["i"]])
+    matrix[row, np.concatenate([*vectors["i"]])] = np.concatenate([*vectors["w"]])
     return matrix
 
 
@@ -41,8 +41,8 @@ def top_matches(queries: DataFrame, rows: DataFrame, size: int, top: int, query_
     its scores: queries that already have ``top`` better rows skip it.
     """
     ship_package(queries.sparkSession)
-    queries = written_once(queries.select(F.col(query_key).alias("query"), "entries"), "vectors")
-    rows = written_once(rows.select(F.col(row_key).alias("row"), "entries", "barred"), "vectors")
+    queries = written_once(queries.select(F.col(query_key).alias("query"), "entries.i", "entries.w"), "vectors")
+    rows = written_once(rows.select(F.col(row_key).alias("row"), "entries.i", "entries.w", "barred"), "vectors")
     query_blocks, row_blocks = queries.count() // QUERY_BLOCK + 1, rows.count() // ROW_BLOCK + 1
 
     def dealt(table: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:
@@ -64,16 +64,17 @@ def _best_of_block(queries: pd.DataFrame, rows: pd.DataFrame, size: int, top: in
         return best.astype({"query": object})
     names, ids, barred = queries["query"].to_numpy(), rows["row"].to_numpy(), rows["barred"].to_numpy()
     place = pd.Series(range(len(names))).groupby(names).agg(list).to_dict()
-    wanted, vectors = _dense(queries["entries"], size), _dense(rows["entries"], size)
+    wanted = _dense(queries, size)
     floor = np.full(len(names), 10.0**-DIGITS)
-    order = np.argsort(vectors.argmax(axis=1), kind="stable")
+    order = np.argsort([i[w.argmax()] if len(i) else 0 for i, w in zip(rows["i"], rows["w"], strict=True)], kind="stable")
     for at in range(0, len(order), SLAB):
         slab = order[at : at + SLAB]
-        live = np.flatnonzero(wanted @ vectors[slab].max(axis=0) + 10.0**-DIGITS >= floor)
+        vectors = _dense(rows.iloc[slab], size)
+        live = np.flatnonzero(wanted @ vectors.max(axis=0) + 10.0**-DIGITS >= floor)
         if not len(live):
             continue
         scores = np.zeros((len(slab), len(names)))
-        scores[:, live] = np.round(vectors[slab] @ wanted[live].T, DIGITS)
+        scores[:, live] = np.round(vectors @ wanted[live].T, DIGITS)
         for n, row in enumerate(slab):
             if barred[row] is not None:
                 scores[n, [p for b in barred[row] for p in place.get(b, ())]] = 0
